@@ -39,11 +39,15 @@ def is_iso_week(year, week) -> Column:
     return F.coalesce(w.between(F.lit(1), weeks_in_year(year)), F.lit(False))
 
 
+def arithmetic_monday(year, week) -> Column:
+    """Monday of week 1 of ``year`` plus ``week - 1`` weeks, whether or not that week exists."""
+    jan4 = F.make_date(_safe_year(year), F.lit(1), F.lit(4))
+    return F.date_add(jan4, (_col(week) - 1) * 7 - F.weekday(jan4))
+
+
 def iso_monday(year, week) -> Column:
     """Monday of ISO ``year``-``week`` (null for weeks that do not exist)."""
-    jan4 = F.make_date(_safe_year(year), F.lit(1), F.lit(4))
-    monday = F.date_add(jan4, (_col(week) - 1) * 7 - F.weekday(jan4))
-    return F.when(is_iso_week(year, week), monday)
+    return F.when(is_iso_week(year, week), arithmetic_monday(year, week))
 
 
 def iso_sunday(year, week) -> Column:
@@ -58,7 +62,7 @@ def week_label(monday) -> Column:
 
 def week_month(year, week) -> Column:
     """English month of the week's Monday; 'January' when that Monday is in the year before."""
-    monday = iso_monday(year, week)
+    monday = arithmetic_monday(year, week)
     return F.when(F.year(monday) < _col(year), F.lit("January")).otherwise(F.date_format(monday, "MMMM"))
 
 

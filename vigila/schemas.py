@@ -149,3 +149,36 @@ TABLES = {
     "forecast_results": FORECAST_RESULTS,
     "legacy_rate_files": LEGACY_RATE_FILES,
 }
+
+INGEST_LOG = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("error_line", T.IntegerType()),
+    T.StructField("cases", T.LongType()),
+    T.StructField("attack_rate", T.DoubleType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+])
+
+YEARLY_SUMMARY = T.StructType(
+    [T.StructField("year", T.IntegerType())]
+    + [T.StructField(c, T.LongType()) for c in ("cases", "male", "female", "age_0_10", "age_11_20", "age_21_30",
+                                                  "age_31_40", "age_41_50", "age_51_60", "age_61_above")])
+
+AREA_YEARLY_SUMMARY = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("area", T.StringType()),
+    T.StructField("total_cases", T.LongType()),
+])
+
+# Tables kept by the surveillance store.
+STORE_TABLES = {
+    "case_records": CASE_RECORDS,
+    "population": POPULATION,
+    "area_rates": AREA_RATES,
+    "weather": WEATHER,
+    "ingest_log": INGEST_LOG,
+    "yearly_summary": YEARLY_SUMMARY,
+    "area_yearly_summary": AREA_YEARLY_SUMMARY,
+    "profiles": PROFILES,
+}
