@@ -67,3 +67,16 @@ def test_delete_everything_needs_flag(spark):
     store = P.bootstrap_store(spark, tables_dir("sf0.001"), tempfile.mkdtemp(prefix="store-"))
     with pytest.raises(ValueError):
         P.delete_rows(store, ["All"], ["All"], ["All"])
+
+
+def test_delete_rewrites_only_the_slice(spark):
+    d = tables_dir("sf0.01")
+    store = P.bootstrap_store(spark, d, tempfile.mkdtemp(prefix="store-"))
+    before = store.read("case_records").count()
+    counts = {r.table_name: (r.deleted, r.kept) for r in
+              P.delete_rows(store, ["All"], [2025], list(range(1, 27))).collect()}
+    assert counts["case_records"][0] + counts["case_records"][1] == before
+    after = store.read("case_records")
+    assert after.count() == counts["case_records"][1]
+    assert after.where("year = 2025 AND week BETWEEN 1 AND 26").count() == 0
+    assert store.read("population").count() == counts["population"][1]

@@ -19,15 +19,20 @@ _LOCAL_BITS = 33
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, cache_input: bool = False) -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for positions
-    to be reproducible.
+    to be reproducible.  ``cache_input`` keeps an expensive input in memory
+    while its range bounds are sampled and its layout is written; a plain
+    scan is cheaper to read twice.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = checkpointed(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    source = df.persist() if cache_input else df
+    laid_out = checkpointed(source.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    if cache_input:
+        source.unpersist()
     tagged = laid_out.withColumn("_mid", F.monotonically_increasing_id())
     counts = (tagged.groupBy(F.shiftright("_mid", _LOCAL_BITS).alias("_pid"))
                     .agg(F.count(F.lit(1)).alias("_n"))

@@ -37,8 +37,17 @@ def rate_expr(cases, population):
     return F.when(p > 0, F.round(c / p * 100, 6))
 
 
-def attack_rates(records: DataFrame, population: DataFrame) -> DataFrame:
-    """One rate row per area-week of population: cases, population and attack_rate."""
+def _in_years(df: DataFrame, years) -> DataFrame:
+    return df if years is None else df.where(F.col("year").isin(list(years)))
+
+
+def attack_rates(records: DataFrame, population: DataFrame, years=None) -> DataFrame:
+    """One rate row per area-week of population: cases, population and attack_rate.
+
+    ``years`` limits both inputs before any shuffle, so the filter reaches
+    both Parquet scans.
+    """
+    records, population = _in_years(records, years), _in_years(population, years)
     weekly = (records.where(F.col("area").isNotNull() & F.col("year").isNotNull() & F.col("week").isNotNull())
                      .groupBy(*KEY).agg(F.sum("cases").alias("cases")))
     pop = area_week_population(population)
@@ -67,17 +76,18 @@ def classify_by_year(rates: DataFrame) -> DataFrame:
                  .drop("_mean", "_sd"))
 
 
-def classified_rates(records: DataFrame, population: DataFrame) -> DataFrame:
-    """Rate rows with their yearly risk label: area, year, week, cases, population, attack_rate, risk."""
-    return classify_by_year(attack_rates(records, population)).select(
-        *KEY, "cases", "population", "attack_rate", "risk")
-
+def classified_rates(records: DataFrame, population: DataFrame, years=None) -> DataFrame:
+    """Rate rows with their yearly risk label: area, year, week, cases, population, attack_rate, risk.
 
-def latest_key(rates: DataFrame) -> DataFrame:
-    """The greatest (year, week) among rate rows, as a one-row DataFrame."""
-    return rates.agg(F.max(F.struct("year", "week")).alias("_k")).select("_k.year", "_k.week")
+    Labels depend only on rows of the same year, so restricting ``years``
+    gives the same labels for those years while reading only their rows.
+    """
+    return classify_by_year(attack_rates(records, population, years)).select(
+        *KEY, "cases", "population", "attack_rate", "risk")
 
 
-def rows_of_latest_week(rates: DataFrame) -> DataFrame:
-    """Rate rows of the newest (year, week)."""
-    return rates.join(F.broadcast(latest_key(rates)), ["year", "week"], "left_semi")
+def latest_week(population: DataFrame) -> tuple[int, int] | None:
+    """The greatest (year, week) among rate rows (area-weeks of population), as Python values."""
+    row = (population.where(F.col("area").isNotNull() & F.col("year").isNotNull() & F.col("week").isNotNull())
+                     .agg(F.max(F.struct("year", "week")).alias("k")).collect()[0]["k"])
+    return None if row is None else (row["year"], row["week"])

@@ -1,7 +1,8 @@
 """Dashboard jobs over the weekly rate panel.
 
 Every job takes ``(spark, tables_dir)`` plus its own parameters and returns a
-lazy DataFrame; nothing is collected.
+lazy DataFrame.  Only scalars that steer a plan (such as the newest week) are
+collected.
 """
 
 from __future__ import annotations
@@ -105,15 +106,24 @@ FROM c WHERE week BETWEEN 1 AND weeks_in_year
 """
 
 
-def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _rates(spark: SparkSession, tables_dir: str, years=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return R.classified_rates(t.case_records, t.population)
+    return R.classified_rates(t.case_records, t.population, years)
 
 
 def latest_week_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Areas of the newest reported week with cases, rate and yearly label, ranked by rate."""
-    latest = R.rows_of_latest_week(_rates(spark, tables_dir))
-    ranked = with_positions(latest, [F.col("attack_rate").desc_nulls_last(), F.col("area").asc()], "rank")
+    """Areas of the newest reported week with cases, rate and yearly label, ranked by rate.
+
+    The newest week is read first from population's key columns, so the rate
+    job then reads only that year's rows.
+    """
+    key = R.latest_week(Tables(spark, tables_dir).population)
+    if key is None:
+        latest = _rates(spark, tables_dir).limit(0)
+    else:
+        latest = _rates(spark, tables_dir, [key[0]]).where(F.col("week") == key[1])
+    ranked = with_positions(latest, [F.col("attack_rate").desc_nulls_last(), F.col("area").asc()], "rank",
+                            cache_input=True)
     return ranked.select("area", "year", "week", "cases", "attack_rate", "risk",
                          F.col("rank").cast("int").alias("rank"))
 
@@ -136,7 +146,7 @@ def classify_area_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def week_snapshot(spark: SparkSession, tables_dir: str, year: int = 2026, week: int = 40) -> DataFrame:
     """Cases, rate and risk of every area in one year-week."""
-    return (_rates(spark, tables_dir).where((F.col("year") == year) & (F.col("week") == week))
+    return (_rates(spark, tables_dir, [year]).where(F.col("week") == week)
             .select("area", "cases", "attack_rate", "risk"))
 
 
@@ -144,7 +154,7 @@ def rank_areas(spark: SparkSession, tables_dir: str, year: int = 2026, week: int
     """One week's areas by rate, descending, ties in Unicode collation order; rate text at 2 places."""
     snap = week_snapshot(spark, tables_dir, year, week)
     order = [F.col("attack_rate").desc_nulls_last(), F.collate(F.col("area"), "UNICODE").asc(), F.col("area").asc()]
-    return (with_positions(snap, order)
+    return (with_positions(snap, order, cache_input=True)
             .select(F.col("position").cast("int").alias("position"), "area", "attack_rate",
                     fixed2("attack_rate").alias("rate_text"), "risk"))
 
@@ -165,7 +175,7 @@ def latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_risk_per_area(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
     """Each area's rate and label at its own last reported week of ``year``."""
-    rows = _rates(spark, tables_dir).where(F.col("year") == year)
+    rows = _rates(spark, tables_dir, [year])
     last = rows.groupBy("area").agg(F.max_by(F.struct("week", "attack_rate", "risk"), "week").alias("r"))
     return last.select("area", "r.week", "r.attack_rate", "r.risk")
 

@@ -144,8 +144,7 @@ def read_area_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def map_risk(spark: SparkSession, tables_dir: str, year: int = 2026, week: int = 40) -> DataFrame:
     """Each map feature with its area's risk in one week, or 'No data yet'."""
     t = Tables(spark, tables_dir)
-    week_rows = (R.classified_rates(t.case_records, t.population)
-                 .where((F.col("year") == year) & (F.col("week") == week)))
+    week_rows = R.classified_rates(t.case_records, t.population, [year]).where(F.col("week") == week)
     return FC.match_features(t.area_shapes, week_rows, "risk", "area", "No data yet")
 
 

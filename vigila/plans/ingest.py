@@ -19,7 +19,7 @@ from vigila.operators import weather as W
 from vigila.operators.summaries import filter_lists
 from vigila.session import checkpointed, work_dir
 from vigila.sources.store import TableStore
-from vigila.sources.tables import Tables
+from vigila.sources.tables import Tables, table_path
 from vigila.plans.dashboard import LABELLED_RATES_SQL
 
 DECISION_COLUMNS = ["batch_id", "status", "error_line", "cases", "attack_rate"]
@@ -220,21 +220,21 @@ def open_store(spark: SparkSession, root: str) -> TableStore:
 
 
 def bootstrap_store(spark: SparkSession, tables_dir: str, root: str) -> TableStore:
-    """Load stored case records and population into a new store and derive rates and weather.
+    """A new store over the stored case records and population, with derived rates and weather.
 
-    The weather table starts with the weeks that already have case records,
-    as earlier uploads would have fetched them.
+    Case records and population are adopted in place, not copied.  The
+    weather table starts with the weeks that already have case records, as
+    earlier uploads would have fetched them.
     """
     t = Tables(spark, tables_dir)
     records, population = t.case_records, t.population
     weekly = W.with_month(W.weekly_weather(t.weather_responses))
     have = records.where(F.col("year").isNotNull() & F.col("week").isNotNull()).select("year", "week").distinct()
-    return TableStore.create(spark, root, schemas.STORE_TABLES, {
-        "case_records": records,
-        "population": population,
+    return TableStore.create(spark, root, schemas.STORE_TABLES, tables={
         "area_rates": rate_table(records, population),
         "weather": weekly.join(have, ["year", "week"], "left_semi"),
-    })
+    }, adopt={"case_records": table_path(tables_dir, "case_records"),
+              "population": table_path(tables_dir, "population")})
 
 
 def _years_of(df: DataFrame) -> list[int]:
