@@ -257,7 +257,9 @@ def ingest(store: TableStore, batches: DataFrame, files: DataFrame, shapes: Data
     decisions = checkpointed(U.decide(todo, files, shapes, stored))
     accepted = decisions.where(F.col("status") == "accepted")
 
-    new_records = (U.stamped_rows(todo.join(accepted.select("batch_id"), "batch_id", "left_semi"), files)
+    accepted_batches = todo.join(accepted.select("batch_id"), "batch_id", "left_semi")
+    accepted_files = files.join(accepted.select("file_name"), "file_name", "left_semi")
+    new_records = (U.stamped_rows(accepted_batches, accepted_files, validated=True)
                    .withColumn("record_id", U.upload_record_id()))
     new_population = accepted.select(U.upload_population_id().alias("population_id"), "area", "year",
                                      calendar.week_month("year", "week").alias("month"), "week", "population")

@@ -60,6 +60,17 @@ SELECT risk, CAST(row_number() OVER (ORDER BY risk) - 1 AS INTEGER) AS code FROM
 """
 
 
+CLASS_DISTRIBUTION_SQL = LABELLED_RATES_SQL + """
+SELECT risk, count(*) AS rows FROM labelled GROUP BY risk
+"""
+
+
+def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per risk label of the area-week rates; sizes the splits and the oversampling."""
+    t = Tables(spark, tables_dir)
+    return R.classified_rates(t.case_records, t.population).groupBy("risk").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer code of every risk label of the area-week rates, in sorted text order."""
     t = Tables(spark, tables_dir)
