@@ -123,3 +123,9 @@ def test_nearest_with_many_identical_points(spark):
     assert [rows[(5, k)] for k in (1, 2, 3)] == [0, 1, 2]
     assert [rows[(1004, k)] for k in (1, 2, 3)] == [1003, 1002, 1001]
     assert len(rows) == 305 * 3
+
+
+def test_capitalize_keeps_combining_marks_in_words(spark):
+    # "josé" written with a separate combining accent.
+    df = spark.createDataFrame([("jose\u0301-luis",)], "n string")
+    assert df.select(capitalize_words("n")).collect()[0][0] == "Jose\u0301-Luis"

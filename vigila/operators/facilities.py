@@ -35,7 +35,7 @@ def in_box(results: DataFrame, half: float = 0.1) -> DataFrame:
 
 
 def in_locality(facilities: DataFrame, locality: str) -> DataFrame:
-    return (facilities.where(F.lower(F.col("display_name")).contains(locality.lower()))
+    return (facilities.where(F.lower(F.col("display_name")).contains(F.lower(F.lit(locality))))
                       .select("place_id", "display_name"))
 
 

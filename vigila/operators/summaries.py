@@ -121,7 +121,7 @@ def area_demographics(records: DataFrame, year: int, week: int, text: str) -> Da
     appear when present.  Every row also carries the smallest matching area
     and the number of distinct matching areas.
     """
-    needle = text.strip().lower()
+    needle = F.lower(F.lit(text.strip()))
     rows = records.where((F.col("year") == year) & (F.col("week") == week)
                          & F.lower(F.col("area")).contains(needle))
     labels = F.array(
