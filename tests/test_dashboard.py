@@ -14,6 +14,7 @@ CASES = [
     (D.available_weeks, D.AVAILABLE_WEEKS_SQL),
     (D.available_years, D.AVAILABLE_YEARS_SQL),
     (D.week_calendar, D.WEEK_CALENDAR_SQL),
+    (D.area_rate_trend, D.AREA_RATE_TREND_SQL),
 ]
 
 

@@ -106,6 +106,15 @@ FROM c WHERE week BETWEEN 1 AND weeks_in_year
 """
 
 
+AREA_RATE_TREND_SQL = LABELLED_RATES_SQL + """
+SELECT area, year, week, attack_rate,
+       avg(attack_rate) OVER w AS rate_avg_4w,
+       CAST(sum(cases) OVER w AS BIGINT) AS cases_4w
+FROM rates
+WINDOW w AS (PARTITION BY area ORDER BY year, week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+
 def _rates(spark: SparkSession, tables_dir: str, years=None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return R.classified_rates(t.case_records, t.population, years)
@@ -128,6 +137,21 @@ def latest_week_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("rank").cast("int").alias("rank"))
 
 
+def area_rate_trend(spark: SparkSession, tables_dir: str, span: int = 4) -> DataFrame:
+    """Each area-week rate with the mean rate and total cases of the area's last ``span`` reported weeks.
+
+    The window is per area and holds one row per reported week, so its size is
+    bounded by the calendar, not by the number of case records.
+    """
+    from pyspark.sql import Window
+    t = Tables(spark, tables_dir)
+    rates = R.attack_rates(t.case_records, t.population)
+    w = Window.partitionBy("area").orderBy("year", "week").rowsBetween(-(span - 1), 0)
+    return rates.select("area", "year", "week", "attack_rate",
+                        F.avg("attack_rate").over(w).alias(f"rate_avg_{span}w"),
+                        F.sum("cases").over(w).cast("bigint").alias(f"cases_{span}w"))
+
+
 def weekly_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total cases and record count per area and ISO week."""
     return R.weekly_cases(Tables(spark, tables_dir).case_records)
