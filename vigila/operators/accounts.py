@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigila.functions.text import capitalize_words
+from vigila.operators.joins import sized_join
 
 # Local-time text of the audit trail, e.g. 'March 5, 2026 at 02:07:09 PM'.
 AUDIT_TIME_FORMAT = "MMMM d, yyyy 'at' hh:mm:ss a"
@@ -15,7 +16,8 @@ def enrich_logins(logins: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each login with the current profile's names and role; empty strings when absent."""
     p = profiles.select(F.col("id").alias("user_id"), F.col("first_name").alias("_f"),
                         F.col("last_name").alias("_l"), F.col("role").alias("_r"))
-    joined = logins.select("id", "user_id", "logged_in_at").join(p, "user_id", "left")
+    # One shared account can make a large share of sign-ins; a checked broadcast keeps its rows spread.
+    joined = sized_join(logins.select("id", "user_id", "logged_in_at"), p, "user_id", "left")
     return joined.select("id", "user_id",
                          F.coalesce("_f", F.lit("")).alias("first_name"),
                          F.coalesce("_l", F.lit("")).alias("last_name"),
