@@ -1,7 +1,7 @@
 """Risk labels and scores.
 
 The risk rule compares a rate with the mean and standard deviation of its
-reference population of rates: above mean + 2 sd is high, above mean + sd is
+comparison group of rates: above mean + 2 sd is high, above mean + sd is
 moderate, anything else (null rates included) is low.  Both tests need the
 rate to exceed the threshold by ``MARGIN`` so that values equal to a threshold
 up to float error land on the same side whatever the summation order.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
@@ -41,10 +42,11 @@ AREA_FEATURES = ["area_code", *CITY_FEATURES]
 BOOSTING = dict(maxIter=300, stepSize=0.05, maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                 seed=42)
 SEED = 42
+ROWS_PER_TRAINING_PARTITION = 250_000
 
 
 def _learner(rounds: int) -> OneVsRest:
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", checkpointInterval=10, cacheNodeIds=True,
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", checkpointInterval=10, cacheNodeIds=False,
                         **{**BOOSTING, "maxIter": rounds})
     return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=3)
 
@@ -140,13 +142,18 @@ def _fit(train: DataFrame, features: list[str], k: int, smote_guard: bool, round
     imputer = Imputer(inputCols=[f"{f}_d" for f in features], outputCols=filled_cols, strategy="mean").fit(prepared)
     filled = imputer.transform(prepared)
     counts = L.class_counts(filled, "risk")
-    if not smote_guard or (len(counts) > 1 and min(counts.values()) >= k + 1):
+    oversample = not smote_guard or (len(counts) > 1 and min(counts.values()) >= k + 1)
+    if oversample:
         key = F.struct(*[c for c in ("area", "year", "week") if c in filled.columns])
         grown = L.smote(filled.withColumn("_id", key), filled_cols, "risk", k, SEED)
     else:
         grown = filled.select("risk", *filled_cols)
     assembler = VectorAssembler(inputCols=filled_cols, outputCol="features", handleInvalid="keep")
-    fit_rows = checkpointed(labels.transform(assembler.transform(grown)).select("features", "label"))
+    # Boosting runs one job per tree level, so partitions are sized to about 250k rows each.
+    grown_rows = max(counts.values()) * len(counts) if oversample else sum(counts.values())
+    parts = max(2, math.ceil(grown_rows / ROWS_PER_TRAINING_PARTITION))
+    fit_rows = checkpointed(labels.transform(assembler.transform(grown)).select("features", "label")
+                            .repartition(parts))
     classifier = _learner(rounds).fit(fit_rows)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_risk", labels=labels.labels)
     return PipelineModel(stages=stages + [imputer, assembler, classifier, decoder])
