@@ -10,7 +10,7 @@ from vigila.functions.ordering import with_positions
 from vigila.operators import accounts as A
 from vigila.session import work_dir
 from vigila.sources.store import TableStore
-from vigila.sources.tables import Tables
+from vigila.sources.tables import Tables, table_path
 
 # Reference SQL (DuckDB) for the jobs below.
 ENRICH_LOGINS_SQL = """
@@ -51,7 +51,8 @@ def import_profiles(spark: SparkSession, tables_dir: str, store_root: str | None
     """Create disabled profiles for requested accounts with new emails and append them to the store."""
     t = Tables(spark, tables_dir)
     root = store_root or work_dir(spark, "accounts")
-    store = TableStore.create(spark, root, {"profiles": schemas.PROFILES}, {"profiles": t.profiles})
+    store = TableStore.create(spark, root, {"profiles": schemas.PROFILES},
+                              adopt={"profiles": table_path(tables_dir, "profiles")})
     created = A.new_profiles(t.profile_requests, store.read("profiles"))
     staged = f"{root}/staged/imported"
     created.write.mode("errorifexists").parquet(staged)

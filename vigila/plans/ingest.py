@@ -431,6 +431,6 @@ def refresh_summaries(store: TableStore) -> DataFrame:
 def refresh_summary_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the yearly and area-yearly summaries; one row per table with rows and total cases."""
     root = store_root or work_dir(spark, "store")
-    t = Tables(spark, tables_dir)
-    store = TableStore.create(spark, root, schemas.STORE_TABLES, {"case_records": t.case_records})
+    store = TableStore.create(spark, root, schemas.STORE_TABLES,
+                              adopt={"case_records": table_path(tables_dir, "case_records")})
     return refresh_summaries(store)
