@@ -252,8 +252,13 @@ def ingest(store: TableStore, batches: DataFrame, files: DataFrame, shapes: Data
     batches go to the ingest log, so a rerun with the same input changes
     nothing.
     """
-    todo = batches.join(store.read("ingest_log").select("batch_id"), "batch_id", "left_anti")
-    stored = U.stored_area_weeks(store.read("case_records"), store.read("population"))
+    todo = checkpointed(batches.join(store.read("ingest_log").select("batch_id"), "batch_id", "left_anti"))
+    # Only the years named by pending batches can collide with stored data, so the
+    # stored key scan reads just those years (a list bounded by the calendar).
+    batch_years = _years_of(todo)
+    stored = U.stored_area_weeks(store.read("case_records").where(F.col("year").isin(batch_years)),
+                                 store.read("population").where(F.col("year").isin(batch_years)))
+    files = files.join(todo.select("file_name").distinct(), "file_name", "left_semi")
     decisions = checkpointed(U.decide(todo, files, shapes, stored))
     accepted = decisions.where(F.col("status") == "accepted")
 
