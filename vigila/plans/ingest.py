@@ -223,13 +223,13 @@ def bootstrap_store(spark: SparkSession, tables_dir: str, root: str) -> TableSto
     """A new store over the stored case records and population, with derived rates and weather.
 
     Case records and population are adopted in place, not copied.  The
-    weather table starts with the weeks that already have case records, as
-    earlier uploads would have fetched them.
+    weather table starts with the weeks that already have population rows,
+    as earlier uploads would have fetched them.
     """
     t = Tables(spark, tables_dir)
     records, population = t.case_records, t.population
     weekly = W.with_month(W.weekly_weather(t.weather_responses))
-    have = records.where(F.col("year").isNotNull() & F.col("week").isNotNull()).select("year", "week").distinct()
+    have = population.where(F.col("year").isNotNull() & F.col("week").isNotNull()).select("year", "week").distinct()
     return TableStore.create(spark, root, schemas.STORE_TABLES, tables={
         "area_rates": rate_table(records, population),
         "weather": weekly.join(have, ["year", "week"], "left_semi"),
