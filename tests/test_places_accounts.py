@@ -12,6 +12,7 @@ CASES = [
     (P.nearest_facilities, P.NEAREST_FACILITIES_SQL),
     (A.enrich_logins, A.ENRICH_LOGINS_SQL),
     (A.login_audit, A.LOGIN_AUDIT_SQL),
+    (A.normalize_names, A.NORMALIZE_NAMES_SQL),
 ]
 
 

@@ -27,6 +27,17 @@ SELECT row_number() OVER (ORDER BY logged_in_at DESC, id DESC) AS position, id,
 FROM login_logs
 """
 
+NORMALIZE_NAMES_SQL = r"""
+SELECT id,
+  CASE WHEN first_name IS NOT NULL THEN array_to_string(list_transform(
+    regexp_extract_all(lower(trim(first_name)), '([\p{L}\p{M}]+|[^\p{L}\p{M}]+)'),
+    lambda t: upper(t[1]) || t[2:]), '') END AS first_name,
+  CASE WHEN last_name IS NOT NULL THEN array_to_string(list_transform(
+    regexp_extract_all(lower(trim(last_name)), '([\p{L}\p{M}]+|[^\p{L}\p{M}]+)'),
+    lambda t: upper(t[1]) || t[2:]), '') END AS last_name
+FROM profiles
+"""
+
 
 def enrich_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sign-in with the current profile's names and role."""
