@@ -20,3 +20,15 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_matches_reference_sql(spark, job, sql, scale):
     assert_same(job(spark, tables_dir(scale)), sql, scale)
+
+
+def test_audit_time_ignores_session_zone(spark):
+    import datetime as dt
+    from vigila.operators.accounts import local_time_text
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 5, 6, 7, 9, tzinfo=dt.timezone.utc),)], "t timestamp")
+    texts = []
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        texts.append(df.select(local_time_text("t", "Asia/Manila")).collect()[0][0])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert texts == ["March 5, 2026 at 02:07:09 PM"] * 3

@@ -33,7 +33,22 @@ def full_name(first: str = "first_name", last: str = "last_name"):
 
 
 def local_time_text(ts: str, tz: str):
-    return F.date_format(F.from_utc_timestamp(F.col(ts), tz), AUDIT_TIME_FORMAT)
+    """The instant's wall-clock time in ``tz`` as audit text, whatever the session time zone.
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset; the shifted
+    microseconds are split into a date and a time of day and rebuilt as a
+    timestamp without time zone, which formats the same in every session.
+    """
+    micros = F.unix_micros(F.from_utc_timestamp(F.col(ts), tz))
+    day_micros = 86_400_000_000
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(micros / day_micros).cast("int"))
+    of_day = F.pmod(micros, F.lit(day_micros))
+    seconds = (of_day % 60_000_000) / 1_000_000
+    local = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                 (of_day / 3_600_000_000).cast("int"),
+                                 ((of_day % 3_600_000_000) / 60_000_000).cast("int"),
+                                 seconds.cast("decimal(8,6)"))
+    return F.date_format(local, AUDIT_TIME_FORMAT)
 
 
 def normalize_names(profiles: DataFrame) -> DataFrame:
