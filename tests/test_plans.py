@@ -42,3 +42,17 @@ def test_results_do_not_depend_on_partition_count(spark):
         results.append(sorted(map(tuple, D.classify_area_risk(spark, d).collect()), key=repr))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_positions_with_many_shuffle_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = RP.search_records(spark, tables_dir("sf0.001")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    rows.sort(key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+    def key(r):
+        return tuple((v is None, v) for v in (r.area, r.year, r.week, r.gender, r.age_group)) + (r.record_id,)
+    assert [key(r) for r in rows] == sorted(key(r) for r in rows)

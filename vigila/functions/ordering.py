@@ -27,10 +27,11 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     while its range bounds are sampled and its layout is written; a plain
     scan is cheaper to read twice.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = df.persist() if cache_input else df
-    laid_out = checkpointed(source.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # Without a fixed count, adaptive execution may merge small neighbouring ranges; merged
+    # ranges stay contiguous, so the order across partitions is kept.
+    ranged = source.repartitionByRange(partitions, *order) if partitions else source.repartitionByRange(*order)
+    laid_out = checkpointed(ranged.sortWithinPartitions(*order))
     if cache_input:
         source.unpersist()
     tagged = laid_out.withColumn("_mid", F.monotonically_increasing_id())
