@@ -16,9 +16,12 @@ def _plan(df) -> str:
 
 
 def test_year_filter_reaches_both_scans(spark):
-    plan = _plan(D.week_snapshot(spark, tables_dir("sf0.01"), 2026, 40))
+    from vigila.operators import rates as R
+    from vigila.sources.tables import Tables
+    t = Tables(spark, tables_dir("sf0.01"))
+    plan = _plan(R.attack_rates(t.case_records, t.population, [2026]))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scans and all("EqualTo(year,2026)" in s for s in scans), scans
+    assert len(scans) == 2 and all("year,2026" in s for s in scans), scans
 
 
 def test_scans_read_only_needed_columns(spark):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigila.functions.risk import risk_label
+from vigila.session import checkpointed
 
 KEY = ["area", "year", "week"]
 
@@ -68,8 +69,11 @@ def classify_by_year(rates: DataFrame) -> DataFrame:
 
     The statistics have one row per calendar year, a size fixed by the span of
     the history, so they are broadcast instead of shuffling the rate rows by
-    year (a window per year would put a whole year in one task).
+    year (a window per year would put a whole year in one task).  The rate
+    rows are checkpointed first, so the statistics and the labels read them
+    once instead of aggregating the case records twice.
     """
+    rates = checkpointed(rates)
     stats = F.broadcast(yearly_rate_stats(rates))
     return (rates.join(stats, "year", "left")
                  .withColumn("risk", risk_label("attack_rate", "_mean", "_sd"))
