@@ -90,13 +90,18 @@ def year_trend(records: DataFrame, year: int, n: int = 5) -> DataFrame:
 
 
 def demographic_totals(records: DataFrame) -> DataFrame:
-    """Per (year, group) and per group over all years (year null), zero-filled over the nine groups."""
-    yearly = yearly_summary(records)
+    """Per (year, group) and per group over all years (year null), zero-filled over the nine groups.
+
+    One ``rollup`` over the records with a year gives the yearly rows and the
+    all-years row in a single pass.
+    """
+    aggs = [_sum_where(F.col("gender") == "Male").alias("male"),
+            _sum_where(F.col("gender") == "Female").alias("female")]
+    aggs += [_sum_where(F.col("age_group") == g).alias(c) for g, c in zip(AGE_GROUPS, AGE_COLUMNS)]
+    totals = records.where(F.col("year").isNotNull()).rollup("year").agg(*aggs)
     cols = ["male", "female"] + AGE_COLUMNS
     stacked = F.stack(F.lit(len(cols)), *[x for g, c in zip(DEMOGRAPHIC_GROUPS, cols) for x in (F.lit(g), F.col(c))])
-    long = yearly.select("year", stacked.alias("group_name", "total"))
-    overall = long.groupBy("group_name").agg(F.sum("total").cast("bigint").alias("total"))
-    return long.unionByName(overall.select(F.lit(None).cast("int").alias("year"), "group_name", "total"))
+    return totals.select("year", stacked.alias("group_name", "total"))
 
 
 def area_totals(records: DataFrame, year: int | None) -> DataFrame:
