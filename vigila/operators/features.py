@@ -59,11 +59,19 @@ def latest_population(population: DataFrame) -> DataFrame:
     return best.select("area", "r.year", "r.week", "r.population")
 
 
-def city_population(latest: DataFrame, population: DataFrame) -> DataFrame:
-    """latest_sum over latest area populations and history_sum over every stored row."""
-    latest_sum = latest.agg(F.sum("population").cast("bigint").alias("latest_sum"))
-    history_sum = population.agg(F.sum("population").cast("bigint").alias("history_sum"))
-    return attach_row(latest_sum, history_sum)
+def city_population(population: DataFrame) -> DataFrame:
+    """latest_sum over each area's latest population and history_sum over every stored row, in one pass.
+
+    Per area, the latest population (greatest year-week, ties smallest
+    population_id, over rows with full keys) and the sum of all its rows are
+    aggregated together; both city sums then add up the per-area values.
+    """
+    keyed = F.col("area").isNotNull() & F.col("year").isNotNull() & F.col("week").isNotNull()
+    order = F.when(keyed, F.struct("year", "week", (-F.col("population_id")).alias("p")))
+    per_area = population.groupBy("area").agg(F.max_by("population", order).alias("_latest"),
+                                              F.sum("population").alias("_all"))
+    return per_area.agg(F.sum(F.when(F.col("area").isNotNull(), F.col("_latest"))).cast("bigint").alias("latest_sum"),
+                        F.sum("_all").cast("bigint").alias("history_sum"))
 
 
 def future_grid(latest: DataFrame, as_of: _dt.date | str, n: int = 10) -> DataFrame:

@@ -124,23 +124,27 @@ def area_demographics(records: DataFrame, year: int, week: int, text: str) -> Da
 
     Male and Female are always reported when anything matches; age groups
     appear when present.  Every row also carries the smallest matching area
-    and the number of distinct matching areas.
+    and the number of distinct matching areas.  One aggregate over the
+    matching rows gives at most ten groups; a window over those few rows
+    spreads the area summary to each of them.
     """
+    from pyspark.sql import Window
     needle = F.lower(F.lit(text.strip()))
     rows = records.where((F.col("year") == year) & (F.col("week") == week)
                          & F.lower(F.col("area")).contains(needle))
-    labels = F.array(
-        F.when(F.col("gender").isin(GENDERS), F.col("gender")),
-        F.when(F.col("age_group").isin(AGE_GROUPS), F.col("age_group")))
-    per_group = (rows.select(F.explode(labels).alias("group_name"), "cases")
-                     .where(F.col("group_name").isNotNull())
-                     .groupBy("group_name").agg(F.sum("cases").alias("total")))
-    summary = rows.agg(F.min("area").alias("area"), F.count_distinct("area").alias("matches"),
-                       F.count(F.lit(1)).alias("_n"))
-    genders = records.sparkSession.createDataFrame([(g,) for g in GENDERS], "group_name string")
-    groups = per_group.join(genders, "group_name", "full")
-    # summary is a single row; joining on a constant key attaches it to every group.
-    summary = summary.where(F.col("_n") > 0).withColumn("_k", F.lit(1))
-    return (groups.withColumn("_k", F.lit(1)).join(F.broadcast(summary), "_k")
-                  .select("group_name", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                          "area", "matches"))
+    parts = F.array(
+        F.struct(F.lit("Male").alias("g"), F.when(F.col("gender") == "Male", F.col("cases")).alias("v")),
+        F.struct(F.lit("Female").alias("g"), F.when(F.col("gender") == "Female", F.col("cases")).alias("v")),
+        F.struct(F.when(F.col("age_group").isin(AGE_GROUPS), F.col("age_group")).alias("g"), F.col("cases").alias("v")),
+        F.struct(F.lit("").alias("g"), F.lit(None).cast("bigint").alias("v")))
+    per_group = (rows.select("area", F.explode(parts).alias("p"))
+                     .where(F.col("p.g").isNotNull())
+                     .groupBy(F.col("p.g").alias("group_name"))
+                     .agg(F.coalesce(F.sum("p.v"), F.lit(0)).cast("bigint").alias("total"),
+                          F.min("area").alias("_area"), F.count_distinct("area").alias("_matches")))
+    everything = Window.partitionBy()
+    summary_row = F.col("group_name") == ""
+    return (per_group.select("group_name", "total",
+                             F.max(F.when(summary_row, F.col("_area"))).over(everything).alias("area"),
+                             F.max(F.when(summary_row, F.col("_matches"))).over(everything).alias("matches"))
+                     .where(~summary_row))

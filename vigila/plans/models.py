@@ -344,7 +344,7 @@ def forecast_city_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     'history' the sum of every stored population row.
     """
     t = Tables(spark, tables_dir)
-    pop = FT.city_population(FT.latest_population(t.population), t.population)
+    pop = FT.city_population(t.population)
     col = {"latest": "latest_sum", "history": "history_sum"}[basis]
     one = pop.select(F.lit("city").alias("area"), F.col(col).alias("population"))
     grid = FT.future_grid(one, as_of, n)

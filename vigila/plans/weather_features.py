@@ -234,7 +234,7 @@ def latest_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 def citywide_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City population as the sum of latest area populations, and as the sum of all rows."""
     pop = Tables(spark, tables_dir).population
-    return FT.city_population(FT.latest_population(pop), pop)
+    return FT.city_population(pop)
 
 
 def future_grid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
