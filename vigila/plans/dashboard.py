@@ -189,11 +189,14 @@ def _rate_keys(population: DataFrame) -> DataFrame:
 
 def latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest year-week overall (scope 'all') and within each year (scope 'year')."""
+    from pyspark.sql import Window
     keys = _rate_keys(Tables(spark, tables_dir).population)
     per_year = keys.groupBy("year").agg(F.max("week").alias("week"))
-    overall = per_year.agg(F.max(F.struct("year", "week")).alias("k")).select("k.year", "k.week")
-    return (per_year.select(F.lit("year").alias("scope"), "year", "week")
-            .unionByName(overall.select(F.lit("all").alias("scope"), "year", "week")))
+    # One row per year: the window over them is bounded by the calendar.  The newest
+    # year's row also yields the 'all' row, so population is read once.
+    newest = F.col("year") == F.max("year").over(Window.partitionBy())
+    scopes = F.when(newest, F.array(F.lit("year"), F.lit("all"))).otherwise(F.array(F.lit("year")))
+    return per_year.select(F.explode(scopes).alias("scope"), "year", "week")
 
 
 def latest_risk_per_area(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
