@@ -194,9 +194,9 @@ def latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_year = keys.groupBy("year").agg(F.max("week").alias("week"))
     # One row per year: the window over them is bounded by the calendar.  The newest
     # year's row also yields the 'all' row, so population is read once.
-    newest = F.col("year") == F.max("year").over(Window.partitionBy())
-    scopes = F.when(newest, F.array(F.lit("year"), F.lit("all"))).otherwise(F.array(F.lit("year")))
-    return per_year.select(F.explode(scopes).alias("scope"), "year", "week")
+    marked = per_year.withColumn("_newest", F.col("year") == F.max("year").over(Window.partitionBy()))
+    scopes = F.when(F.col("_newest"), F.array(F.lit("year"), F.lit("all"))).otherwise(F.array(F.lit("year")))
+    return marked.select(F.explode(scopes).alias("scope"), "year", "week")
 
 
 def latest_risk_per_area(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
