@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigila.functions import calendar
 from vigila.functions.risk import risk_label
+from vigila.session import checkpointed
 from vigila.operators.weather import MEASURES
 
 FEATURE_COLUMNS = ["year", "week", "population", *MEASURES]
@@ -43,7 +44,12 @@ def citywide_weekly(features: DataFrame) -> DataFrame:
 
 
 def classify_city(citywide: DataFrame) -> DataFrame:
-    """Label each week against the mean and sample sd of all weeks' rates (one stats row, broadcast)."""
+    """Label each week against the mean and sample sd of all weeks' rates (one stats row, broadcast).
+
+    The city series (one row per week) is checkpointed so the statistics and
+    the labels read it once.
+    """
+    citywide = checkpointed(citywide)
     stats = citywide.where(F.col("attack_rate").isNotNull()).agg(
         F.avg("attack_rate").alias("_mean"), F.stddev_samp("attack_rate").alias("_sd"))
     return (attach_row(citywide, stats)

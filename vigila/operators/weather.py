@@ -1,10 +1,10 @@
 """Landed weather-archive answers to weekly weather.
 
 Each answer covers one ISO week.  The earliest fetched daily and hourly
-answer of each week win (ties: smaller response_id); winners are picked on
-small key columns and joined back by a broadcast semi join, so the JSON
-bodies never move through a shuffle.  Readings are parsed as decimals, so
-the weekly sums and the half-up rounding to two places are exact.
+answer of each week win (ties: smaller response_id), picked with one
+``min_by`` whose partial aggregation keeps a single body per week in each
+task before the shuffle.  Readings are parsed as decimals, so the weekly
+sums and the half-up rounding to two places are exact.
 """
 
 from __future__ import annotations
@@ -52,11 +52,9 @@ def first_answers(responses: DataFrame, kind: str) -> DataFrame:
                       .select("response_id", "fetched_at", "body",
                               calendar.iso_year("start_date").cast("int").alias("year"),
                               calendar.iso_week("start_date").cast("int").alias("week")))
-    # One winner per week and kind: a table bounded by the calendar, safe to broadcast.
-    winners = (keyed.groupBy("year", "week")
-                    .agg(F.min_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id")))
-    return keyed.join(F.broadcast(winners), ["year", "week", "response_id"], "left_semi") \
-                .select("year", "week", "body")
+    # Partial aggregation keeps one body per week in each task before the shuffle.
+    return (keyed.groupBy("year", "week")
+                 .agg(F.min_by("body", F.struct("fetched_at", "response_id")).alias("body")))
 
 
 def _sum(arr: str) -> Column:
