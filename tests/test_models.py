@@ -1,9 +1,7 @@
 """Splits, oversampling and the classifiers on made-up rows and on the stored tables."""
 
-import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, tables_dir
