@@ -95,3 +95,14 @@ def test_import_profiles_rules(spark):
            for r in A.new_profiles(requests, profiles).collect()}
     assert got == {2: ("known@x.org", "María-José", "O'Campo", "user", False),
                    4: ("new@x.org", "Ana", "Dup", "user", False)}
+
+
+def test_sized_join_both_paths(spark):
+    from vigila.operators.joins import sized_join
+    # Made-up sign-ins where one shared account makes most of them.
+    logins = spark.createDataFrame([(i, "desk" if i % 4 else f"u{i}") for i in range(200)], "id long, user_id string")
+    people = spark.createDataFrame([("desk", "Front"), ("u4", "Ana")], "user_id string, name string")
+    small = sorted(map(tuple, sized_join(logins, people, "user_id").collect()))
+    large = sorted(map(tuple, sized_join(logins, people, "user_id", limit=0).collect()))
+    assert small == large and len(small) == 200
+    assert sum(1 for r in small if r[2] == "Front") == 150
