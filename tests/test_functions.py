@@ -129,3 +129,19 @@ def test_capitalize_keeps_combining_marks_in_words(spark):
     # "josé" written with a separate combining accent.
     df = spark.createDataFrame([("jose\u0301-luis",)], "n string")
     assert df.select(capitalize_words("n")).collect()[0][0] == "Jose\u0301-Luis"
+
+
+def test_weather_rows_with_short_and_null_readings(spark):
+    # A made-up daily answer: one reading array is shorter than the days, another holds a null.
+    daily = {"daily": {"time": ["2025-01-06", "2025-01-07", "2025-01-08"], "temperature_2m_max": [30, None, 32],
+                       "temperature_2m_min": [20, 21], "precipitation_sum": [1, 2, 3],
+                       "wind_speed_10m_max": [10, 10, 10], "wind_direction_10m_dominant": [90, 90, 90]}}
+    at = dt.datetime(2025, 1, 13)
+    rows = [(7, "daily", dt.date(2025, 1, 6), dt.date(2025, 1, 12), at, json.dumps(daily))]
+    df = spark.createDataFrame(rows, "response_id long, kind string, start_date date, end_date date, "
+                                     "fetched_at timestamp, body string")
+    days = W.daily_rows(df).orderBy("day").collect()
+    assert [(r.day.day, r.temp_max, r.temp_min) for r in days] == [(6, 30.0, 20.0), (7, None, 21.0), (8, 32.0, None)]
+    week = W.weekly_weather(df).collect()[0]
+    # Nulls add nothing but still count: (62 / 3 + 41 / 3) / 2 = 17.1666... -> 17.17; no hourly answer.
+    assert (week.temperature, week.rainfall, week.humidity) == (17.17, 6.0, None)
