@@ -145,3 +145,10 @@ def test_weather_rows_with_short_and_null_readings(spark):
     week = W.weekly_weather(df).collect()[0]
     # Nulls add nothing but still count: (62 / 3 + 41 / 3) / 2 = 17.1666... -> 17.17; no hourly answer.
     assert (week.temperature, week.rainfall, week.humidity) == (17.17, 6.0, None)
+
+
+def test_future_grid_crosses_week_53(spark):
+    latest = spark.createDataFrame([("North", 2026, 44, 1200)], "area string, year int, week int, population long")
+    rows = FT.future_grid(latest, "2026-12-24", 4).orderBy("step").collect()
+    assert [(r.year, r.week) for r in rows] == [(2026, 52), (2026, 53), (2027, 1), (2027, 2)]
+    assert all(r.population == 1200 for r in rows)
