@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigila.llm.components import connected_components
 from vigila.session import checkpointed
 
+SMALL_BUCKET = 16  # members up to which all pairs of a bucket can be compared
+
 
 def similar_groups(signatures: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Group distinct sets linked by a Jaccard similarity of at least ``percent`` hundredths.
@@ -20,9 +22,11 @@ def similar_groups(signatures: DataFrame, load_sets: Callable[[DataFrame], DataF
 
     Sets that share a band key are candidates.  First every member of a bucket is compared with
     the bucket's most central member, the one whose buckets are largest; that joins a group of
-    near copies with as many comparisons as it has members.  Then only members that are still in
-    different components are compared with each other, so every candidate pair is either
-    compared exactly or already known to be connected.
+    near copies with as many comparisons as it has members.  Members that are still in different
+    components are then compared with each other: all of them in buckets of up to
+    ``SMALL_BUCKET`` members, and in larger ones those that stand side by side when the bucket is
+    ordered by another band.  This repeats with other orders for as long as it finds links, so
+    the comparisons grow with the members of a group and not with their pairs.
     """
     rows = signatures.select("unit", "n", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
@@ -38,17 +42,37 @@ def similar_groups(signatures: DataFrame, load_sets: Callable[[DataFrame], DataF
     links = checkpointed(_confirmed(pairs.distinct(), sets, percent))
     found = connected_components(links)
 
+    turn = 0
+    while True:
+        pairs = _open_pairs(buckets, found, signatures, percent, turn)
+        late = checkpointed(_confirmed(pairs, sets, percent))
+        if not late.head(1):
+            return found
+        links = links.unionAll(late)
+        found, turn = connected_components(links), turn + 1
+
+
+def _open_pairs(buckets: DataFrame, found: DataFrame, signatures: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Candidates that lie in different components although they share a bucket."""
     labelled = (buckets.join(found.withColumnRenamed("id", "unit"), "unit", "left")
-                       .select("band", "unit", "n", F.coalesce("component", "unit").alias("component")))
+                       .select("band", "unit", "n", "members", F.coalesce("component", "unit").alias("component")))
     split = labelled.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one <> two")
-    open_rows = checkpointed(labelled.join(split, "band", "left_semi"))
-    left, right = open_rows.alias("l"), open_rows.alias("r")
-    rest = (left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.component") < F.col("r.component"))
-                      & _sizes_allow(F.col("l.n"), F.col("r.n"), percent))
-                .select(F.greatest("l.unit", "r.unit").alias("a"), F.least("l.unit", "r.unit").alias("b"))
-                .distinct())
-    late = checkpointed(_confirmed(rest, sets, percent))
-    return connected_components(links.unionAll(late)) if late.head(1) else found
+    rows = checkpointed(labelled.join(split, "band", "left_semi"))
+    ends = F.greatest("unit", "other.unit").alias("a"), F.least("unit", "other.unit").alias("b")
+    allowed = (F.col("component") != F.col("other.component")) & _sizes_allow(F.col("n"), F.col("other.n"), percent)
+
+    large = rows.where(F.col("members") > SMALL_BUCKET).join(signatures.select("unit", "bands"), "unit")
+    place = F.array_position("bands", F.col("band"))
+    pairs = None
+    for shift in range(1 + 3 * turn, 4 + 3 * turn):
+        order = Window.partitionBy("band").orderBy(F.get("bands", ((place + shift) % F.size("bands")).cast("int")), "unit")
+        near = large.withColumn("other", F.lead(F.struct("unit", "component", "n")).over(order)).where(allowed).select(*ends)
+        pairs = near if pairs is None else pairs.unionAll(near)
+    if turn == 0:
+        small = rows.where(F.col("members") <= SMALL_BUCKET)
+        others = small.select("band", F.struct("unit", "component", "n").alias("other"))
+        pairs = pairs.unionAll(small.join(others, "band").where("unit < other.unit").where(allowed).select(*ends))
+    return pairs.distinct()
 
 
 def _sizes_allow(one, two, percent: int):
