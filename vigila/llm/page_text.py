@@ -177,7 +177,8 @@ def main_text(page: Node) -> str:
                 todo.extend(reversed(node.elements()))
         if slots:
             return "\n".join(text for slot in slots for text in blocks(slot))
-    varying, todo = Node("#slot"), [(page, varying)]
+    varying = Node("#slot")
+    todo = [(page, varying)]
     while todo:
         node, copy = todo.pop()
         for child in node.children:
