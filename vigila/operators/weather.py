@@ -37,7 +37,7 @@ def daily_rows(responses: DataFrame) -> DataFrame:
         return F.try_element_at(F.col(col), i + 1).cast("double")
 
     days = F.transform(F.coalesce(F.col("time"), F.array().cast("array<string>")), lambda t, i: F.struct(
-        F.to_date(t).alias("day"),
+        F.try_to_date(t).alias("day"),
         at("temperature_2m_max", i).alias("temp_max"),
         at("temperature_2m_min", i).alias("temp_min"),
         at("precipitation_sum", i).alias("rain"),

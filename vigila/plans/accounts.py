@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +64,10 @@ def import_profiles(spark: SparkSession, tables_dir: str, store_root: str | None
     """Create disabled profiles for requested accounts with new emails and append them to the store."""
     t = Tables(spark, tables_dir)
     root = store_root or work_dir(spark, "accounts")
-    store = TableStore.create(spark, root, {"profiles": schemas.PROFILES},
+    store = TableStore.open(spark, root, {"profiles": schemas.PROFILES},
                               adopt={"profiles": table_path(tables_dir, "profiles")})
     created = A.new_profiles(t.profile_requests, store.read("profiles"))
-    staged = f"{root}/staged/imported"
+    staged = f"{root}/staged/imported-{uuid.uuid4().hex}"
     created.write.mode("errorifexists").parquet(staged)
     imported = spark.read.parquet(staged)
     store.publish(appends={"profiles": imported.withColumn("created_at", F.current_timestamp())})

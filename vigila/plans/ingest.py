@@ -6,6 +6,8 @@ and the ingest log, and publishes each job's changes as one version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,7 +222,7 @@ def open_store(spark: SparkSession, root: str) -> TableStore:
 
 
 def bootstrap_store(spark: SparkSession, tables_dir: str, root: str) -> TableStore:
-    """A new store over the stored case records and population, with derived rates and weather.
+    """The store at ``root``; what it lacks comes from the case records and population, with derived rates and weather.
 
     Case records and population are adopted in place, not copied.  The
     weather table starts with the weeks that already have population rows,
@@ -230,7 +232,7 @@ def bootstrap_store(spark: SparkSession, tables_dir: str, root: str) -> TableSto
     records, population = t.case_records, t.population
     weekly = W.with_month(W.weekly_weather(t.weather_responses))
     have = population.where(F.col("year").isNotNull() & F.col("week").isNotNull()).select("year", "week").distinct()
-    return TableStore.create(spark, root, schemas.STORE_TABLES, tables={
+    return TableStore.open(spark, root, schemas.STORE_TABLES, tables={
         "area_rates": rate_table(records, population),
         "weather": weekly.join(have, ["year", "week"], "left_semi"),
     }, adopt={"case_records": table_path(tables_dir, "case_records"),
@@ -336,7 +338,7 @@ def reclassify_years(spark: SparkSession, tables_dir: str, store_root: str | Non
     """Relabel every rate of each year named by the upload batches and replace those years in the store."""
     t = Tables(spark, tables_dir)
     root = store_root or work_dir(spark, "store")
-    store = TableStore.create(spark, root, schemas.STORE_TABLES,
+    store = TableStore.open(spark, root, schemas.STORE_TABLES,
                               {"area_rates": rate_table(t.case_records, t.population)})
     years = _years_of(t.upload_batches)
     if years:
@@ -412,7 +414,7 @@ def bulk_load_legacy_rates(spark: SparkSession, tables_dir: str, store_root: str
     rows = parse_legacy_rates(Tables(spark, tables_dir).legacy_rate_files)
     root = store_root or work_dir(spark, "store")
     store = open_store(spark, root)
-    staged = f"{root}/staged/legacy-{store.version() + 1}"
+    staged = f"{root}/staged/legacy-{uuid.uuid4().hex}"
     rows.write.parquet(staged)
     loaded = spark.read.parquet(staged)
     store.publish(appends={"area_rates": loaded.withColumn("population", F.lit(None).cast("bigint"))})
@@ -436,6 +438,6 @@ def refresh_summaries(store: TableStore) -> DataFrame:
 def refresh_summary_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the yearly and area-yearly summaries; one row per table with rows and total cases."""
     root = store_root or work_dir(spark, "store")
-    store = TableStore.create(spark, root, schemas.STORE_TABLES,
+    store = TableStore.open(spark, root, schemas.STORE_TABLES,
                               adopt={"case_records": table_path(tables_dir, "case_records")})
     return refresh_summaries(store)

@@ -289,7 +289,7 @@ def class_probabilities(scored: DataFrame) -> DataFrame:
 def log_loss(scored: DataFrame, labels: list[str]) -> DataFrame:
     """Mean of -ln(p_true) with p clipped to [1e-15, 1]; one row: rows, log_loss."""
     code = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("risk")).cast("int")
-    p = F.least(F.lit(1.0), F.greatest(F.lit(1e-15), F.try_element_at(F.col("_probs"), code)))
+    p = F.least(F.lit(1.0), F.greatest(F.lit(1e-15), F.get("_probs", code - 1)))
     return class_probabilities(scored).agg(F.count(F.lit(1)).alias("rows"), F.avg(-F.log(p)).alias("log_loss"))
 
 
