@@ -18,7 +18,7 @@ from vigila.llm.language_id import identify_languages
 from vigila.llm.licenses import find_licenses
 from vigila.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from vigila.llm.private_data import find_private_data, redact
-from vigila.llm.repeated_passages import remove_repeated_paragraphs, repeated_paragraphs
+from vigila.llm.repeated_passages import remove_repeated_passages, repeated_passages
 from vigila.llm.sharding import difference, shard_documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -121,14 +121,30 @@ def test_differencing_balances_better_than_the_largest_item():
     assert totals.max() - totals.min() <= 2
 
 
-def test_repeated_paragraphs(spark, no_docs):
-    shared, own = " ".join(prose(5, 60)), " ".join(prose(6, 60))
-    changed = shared.replace(shared.split()[30], "zz", 1)
-    docs = spark.createDataFrame([(1, f"start\n{shared}"), (2, f"{own}\n{changed}\nend"), (3, own + " more"), (4, None), (5, "start")], "doc_id long, text string")
-    found = {(r.doc_id, r.paragraph): r.kept for r in repeated_paragraphs(docs).collect()}
-    assert found == {(1, 1): True, (2, 1): False, (2, 0): True, (3, 0): False}
-    assert {r.doc_id: r.text for r in remove_repeated_paragraphs(docs).collect()}[2] == f"{own}\nend"
-    assert repeated_paragraphs(no_docs).count() == 0
+def test_every_shared_passage_is_found(spark, no_docs):
+    passages = [prose(100 + k, 50) for k in range(20)]
+    texts = {}
+    for k, passage in enumerate(passages):
+        texts[2 * k] = " ".join(prose(200 + k, 3 * k) + passage + prose(300 + k, 90))
+        texts[2 * k + 1] = "\n".join(prose(400 + k, 45) + [w.upper() for w in passage] + prose(500 + k, k))
+    texts |= {100: " ".join(prose(9, 300)), 101: None, 102: " ", 103: " ".join(prose(10, 49)), 104: " ".join(prose(10, 49)), 105: "same " * 400}
+    docs = spark.createDataFrame([*texts.items(), (None, texts[0]), (100, texts[100])], "doc_id long, text string")
+    found = repeated_passages(docs).collect()
+    assert {r.doc_id for r in found} == set(range(40)) and all(r.kept == (r.doc_id % 2 == 0) for r in found)
+    for r in found:
+        place = texts[r.doc_id].lower().split()[r.first_word:r.first_word + r.n_words]
+        assert r.n_words == 30 and " ".join(place) in " ".join(passages[r.doc_id // 2])
+    assert repeated_passages(no_docs).count() == 0
+
+
+def test_passages_with_small_changes_are_removed(spark):
+    shared, own = prose(5, 120), " ".join(prose(6, 60))
+    changed = shared[:60] + ["zz"] + shared[61:]
+    rows = [(1, " ".join(shared), 7), (2, f"{own}\n{' '.join(changed)}\nend", 8), (3, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words long")
+    left = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert left[1].text == rows[0][1] and left[3].text is None and left[2].n_words == 8
+    assert left[2].text.startswith(own) and left[2].text.endswith("end") and len(left[2].text.split()) < 61 + 45
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

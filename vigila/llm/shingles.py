@@ -76,18 +76,35 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mix64((sums[last] - before) * down[first]), np.searchsorted(first, cuts)
 
 
+def _rolled(hashes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    rolled = np.zeros(max(len(hashes) - len(steps) + 1, 0), dtype=np.uint64)
+    for k, step in enumerate(steps):
+        rolled += hashes[k:k + len(rolled)] * step
+    return mix64(rolled)
+
+
+def _steps(width: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(width, _STEP, dtype=np.uint64))
+
+
+def word_shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield ``(shingles, bounds)`` for runs of rows: the hash of the ``width`` words from every word on.
+
+    ``bounds`` are those of ``word_hashes``; the last ``width - 1`` shingles of a row reach into the next.
+    """
+    for hashes, bounds in word_hashes(texts):
+        yield _rolled(hashes, _steps(width)), bounds
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each row's number of words and its sorted distinct shingle hashes.
 
     A row with fewer than ``width`` words has its whole word sequence as its one shingle;
     a row without words has none.
     """
-    steps = np.multiply.accumulate(np.full(width, _STEP, dtype=np.uint64))
+    steps = _steps(width)
     for hashes, bounds in word_hashes(texts):
-        rolled = np.zeros(max(len(hashes) - width + 1, 0), dtype=np.uint64)
-        for k in range(width):
-            rolled += hashes[k:k + len(rolled)] * steps[k]
-        rolled = mix64(rolled)
+        rolled = _rolled(hashes, steps)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             n = b - a
             if n >= width:
@@ -115,14 +132,31 @@ def circulant_bands(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     lowest = np.full(bands * rows, 0xFFFFFFFF, dtype=np.uint32)
     for start in range(0, len(position), 128):
         x = position[None, start:start + 128] + shifts
-        spare = np.empty_like(x)
-        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, None)):
-            np.right_shift(x, np.uint32(shift), out=spare)
-            np.bitwise_xor(x, spare, out=x)
-            if factor:
-                np.multiply(x, np.uint32(factor), out=x)
-        np.minimum(lowest, x.min(axis=1), out=lowest)
-    keys = np.arange(1, bands + 1, dtype=np.uint64)
-    for column in lowest.reshape(bands, rows).T:
-        keys = mix64(keys * _STEP + column)
+        np.minimum(lowest, _permute(x).min(axis=1), out=lowest)
+    return _band_keys(lowest.reshape(bands, rows))
+
+
+def circulant_bands_of_rows(sets: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """The keys of ``circulant_bands`` for many sets of one size, a row of ``sets`` each."""
+    position = (sets >> np.uint64(32)).astype(np.uint32)
+    lowest = [_permute(position + np.uint32(k)).min(axis=1) for k in range(bands * rows)]
+    return _band_keys(np.stack(lowest, axis=1).reshape(len(sets), bands, rows))
+
+
+def _permute(x: np.ndarray) -> np.ndarray:
+    """Scramble 32-bit integers one to one, in place."""
+    spare = np.empty_like(x)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, None)):
+        np.right_shift(x, np.uint32(shift), out=spare)
+        np.bitwise_xor(x, spare, out=x)
+        if factor:
+            np.multiply(x, np.uint32(factor), out=x)
+    return x
+
+
+def _band_keys(lowest: np.ndarray) -> np.ndarray:
+    """One key per band from the signature coordinates in the last axis."""
+    keys = np.broadcast_to(np.arange(1, lowest.shape[-2] + 1, dtype=np.uint64), lowest.shape[:-1])
+    for k in range(lowest.shape[-1]):
+        keys = mix64(keys * _STEP + lowest[..., k])
     return keys.view(np.int64)
