@@ -1,7 +1,10 @@
 """Splits, oversampling and the classifiers on made-up rows and on the stored tables."""
 
+import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same, tables_dir
@@ -75,3 +78,23 @@ def test_planted_signal_is_learned(spark):
     train = split.where("split = 'train'").groupBy("risk").count().collect()
     majority = max(r["count"] for r in train) / sum(r["count"] for r in train)
     assert acc > majority
+
+
+def test_log_loss_of_a_class_absent_from_training(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rows = [("Low Risk", Vectors.dense([1.0, -1.0])), ("High Risk", Vectors.dense([1.0, -1.0]))]
+    scored = spark.createDataFrame(rows, ["risk", "rawPrediction"])
+    found = M.log_loss(scored, ["Low Risk", "Moderate Risk"]).first()
+    sure = 1 / (1 + math.exp(-2))
+    assert found.rows == 2 and found.log_loss == pytest.approx((-math.log(sure) - math.log(1e-15)) / 2)
+
+
+def test_changed_tables_have_their_own_models(spark, tmp_path):
+    source = tables_dir("sf0.001")
+    for name in ("case_records", "population", "weather_responses"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = M.registry_for(spark, str(tmp_path)).root
+    assert M.registry_for(spark, str(tmp_path)).root == before
+    spark.read.parquet(f"{source}/population.parquet").limit(1).write.mode("append").parquet(f"{tmp_path}/population.parquet")
+    assert M.registry_for(spark, str(tmp_path)).root != before

@@ -166,3 +166,19 @@ def export_forecast_csv(spark: SparkSession, tables_dir: str, city: str = "City"
     out = out_dir or work_dir(spark, "exports")
     X.write_lines(lines, f"{out}/{X.dated_name('forecast', '.csv')}")
     return lines
+
+
+def export_forecast_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored forecasts as JSON records, one document for the areas and one for the whole city.
+
+    Each document is written in order of id, one record per line.
+    """
+    forecasts = _forecasts(spark, tables_dir)
+    city = F.coalesce(F.col("area") == "", F.lit(True))
+    out, documents = out_dir or work_dir(spark, "exports"), []
+    for name, rows, area in (("barangay", forecasts.where(~city), [F.col("area").alias("Barangay")]), ("citywide", forecasts.where(city), [])):
+        record = F.to_json(F.struct(*area, "week_range", "predicted_risk"), {"ignoreNullFields": "false"})
+        placed = with_positions(rows.select("id", record.alias("json")), [F.col("id")])
+        X.write_lines(placed.select(F.col("position").alias("line_no"), F.col("json").alias("line")), f"{out}/{X.dated_name(f'{name}-forecast', '.json')}")
+        documents.append(placed.select(F.lit(name).alias("document"), F.col("position").cast("long").alias("position"), "id", "json"))
+    return documents[0].unionAll(documents[1])

@@ -212,9 +212,15 @@ class ModelRegistry:
 
 
 def registry_for(spark: SparkSession, tables_dir: str) -> ModelRegistry:
-    """The session's registry for models trained on ``tables_dir``."""
+    """The session's registry for models trained on the rows that ``tables_dir`` holds now.
+
+    Changed tables have another registry, so no model is reused for rows it was not trained on.
+    """
     base = ensure_checkpoint_dir(spark)
-    digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    t = Tables(spark, tables_dir)
+    content = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+               for df in (t.case_records, t.population, t.weather_responses)]
+    digest = hashlib.sha1(f"{spark.sparkContext.applicationId} {tables_dir} {content}".encode()).hexdigest()[:16]
     return ModelRegistry(spark, f"{base}/vigila/models/{digest}")
 
 
@@ -289,7 +295,8 @@ def class_probabilities(scored: DataFrame) -> DataFrame:
 def log_loss(scored: DataFrame, labels: list[str]) -> DataFrame:
     """Mean of -ln(p_true) with p clipped to [1e-15, 1]; one row: rows, log_loss."""
     code = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("risk")).cast("int")
-    p = F.least(F.lit(1.0), F.greatest(F.lit(1e-15), F.get("_probs", code - 1)))
+    known = F.coalesce(F.get("_probs", code - 1), F.lit(0.0))  # a class absent from training has no code
+    p = F.least(F.lit(1.0), F.greatest(F.lit(1e-15), known))
     return class_probabilities(scored).agg(F.count(F.lit(1)).alias("rows"), F.avg(-F.log(p)).alias("log_loss"))
 
 

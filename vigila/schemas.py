@@ -106,6 +106,14 @@ FORECAST_RESULTS = T.StructType([
     T.StructField("predicted_risk", T.StringType()),
 ])
 
+PAST_FORECASTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("made_on", T.DateType()),
+    T.StructField("area", T.StringType()),
+    T.StructField("week_range", T.StringType()),
+    T.StructField("predicted_risk", T.StringType()),
+])
+
 LEGACY_RATE_FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("body", T.StringType()),
@@ -147,6 +155,7 @@ TABLES = {
     "profile_requests": PROFILE_REQUESTS,
     "login_logs": LOGIN_LOGS,
     "forecast_results": FORECAST_RESULTS,
+    "past_forecasts": PAST_FORECASTS,
     "legacy_rate_files": LEGACY_RATE_FILES,
 }
 
