@@ -92,7 +92,7 @@ def fit(labelled: DataFrame) -> dict | None:
     sample = joined.mapInPandas(features, "lang string, nth int, used array<int>, weights array<double>").toPandas()
     languages = sorted(sample["lang"].unique())
     sample = sample.sort_values(["nth", "lang"], ignore_index=True)
-    rows = [(u, v, languages.index(lang)) for u, v, lang in zip(sample["used"], sample["weights"], sample["lang"])]
+    rows = [(np.asarray(u), np.asarray(v), languages.index(lang)) for u, v, lang in zip(sample["used"], sample["weights"], sample["lang"])]
     weights = fit_ftrl([r for i, r in enumerate(rows) if i % 5], len(languages)) if len(rows) > 5 else fit_ftrl(rows, len(languages))
     aside = rows[::5]
     scores, truth = np.array([v @ weights[u] for u, v, _ in aside]), np.array([label for *_, label in aside])
