@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 from vigila.sources.tables import scan_table
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_KEPT_WORDS = 1 << 20
+_WIDE_SPACE = regex.compile(r" \s|\s ")
+_KEPT_WORDS = 1 << 19  # remembered words, and remembered pairs of tokens, in each Python worker
+_LONG = 64             # characters from which a word is not remembered
 
 
 def _byte_letters() -> dict[str, int]:
@@ -50,13 +54,16 @@ class Vocabulary:
             left, right = map(as_bytes, pair if isinstance(pair, list) else pair.split(" "))
             self.ranks[self.ids[left], self.ids[right]] = rank
             self.merged.append(self.ids[left + right])
-        self.longest = max(map(len, self.ids))
+        sizes = defaultdict(lambda: {1, 2, 3})
+        for token in self.ids:
+            sizes[token[:4]].add(len(token))
+        self._sizes = {start: sorted(own, reverse=True) for start, own in sizes.items()}
         self.single = [self.ids[bytes([b])] for b in range(256)]
         self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._whole: dict[int, bool] = {}
         self._fits: dict[int, bool] = {}
         self._known: dict[str, tuple[int, ...]] = {}
-        self._pieces_known: dict[str, tuple[int, ...]] = {}
+        self._after_space: dict[str, tuple[int, ...]] = {}
         pieces = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
         self._lengths = np.array([len(p) for p in pieces])
         self._starts = np.cumsum(self._lengths) - self._lengths
@@ -104,12 +111,12 @@ class Vocabulary:
         """Greedy longest match, over tokens that merging can reach."""
         found, at = [], 0
         while at < len(word):
-            for end in range(min(len(word), at + self.longest), at, -1):
-                token = self.ids.get(word[at:end])
+            for size in self._sizes.get(word[at:at + 4], (3, 2, 1)):
+                token = self.ids.get(word[at:at + size])
                 if token is not None and self._is_whole(token):
                     break
             found.append(token)
-            at = end
+            at += len(self.bytes_of[token])
         return found
 
     def _is_whole(self, token: int) -> bool:
@@ -133,7 +140,7 @@ class Vocabulary:
 
     def _pair_fits(self, key: int) -> bool:
         if key not in self._fits:
-            if len(self._fits) >= 4 * _KEPT_WORDS:
+            if len(self._fits) >= _KEPT_WORDS:
                 self._fits.clear()
             left, right = key >> 32, key & 0xFFFFFFFF
             self._fits[key] = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
@@ -146,29 +153,40 @@ class Vocabulary:
             words += [piece] if piece in self.special else _WORD.findall(piece)
         return words
 
+    def _encode_parts(self, parts: list[str]) -> list[tuple[int, ...]]:
+        """Tokens of each part of a text; its words are remembered, but for very long ones."""
+        split = [self._words(part) for part in parts]
+        new = list({w for words in split for w in words}.difference(self._known))
+        if plain := [w for w in new if w not in self.special]:
+            self._learn(plain)
+        known = self._known
+        known.update((w, (self.special[w],)) for w in new if w in self.special)
+        found = [known[words[0]] if len(words) == 1 else tuple(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        for word in new:
+            if len(word) >= _LONG:
+                del known[word]
+        return found
+
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; the strings of special tokens become those tokens.
 
         A single space between two other characters always starts a word, so texts are cut there
-        and each distinct piece is split and encoded once.  Where white space touches white space
-        the whole text is one piece.
+        and each distinct part is split and encoded once.  A text where a space touches other white
+        space is one part.
         """
-        if len(self._known) > _KEPT_WORDS or len(self._pieces_known) > _KEPT_WORDS:
+        if len(self._known) + len(self._after_space) > _KEPT_WORDS:
             self._known.clear()
-            self._pieces_known.clear()
-        known, cut = self._pieces_known, []
-        for text in texts:
-            first, *rest = text.split(" ")
-            pieces = [first, *[" " + piece for piece in rest]]
-            loose = any(piece not in known and (piece == " " or piece[-1:].isspace() or piece[1:2].isspace()) for piece in pieces)
-            cut.append([text] if loose else pieces)
-        new = {piece: self._words(piece) for pieces in cut for piece in pieces if piece not in known}
-        self._known.update({c: (i,) for c, i in self.special.items()})
-        if words := list({w for words in new.values() for w in words if w not in self._known}):
-            self._learn(words)
-        fresh = {piece: tuple(t for w in words for t in self._known[w]) for piece, words in new.items()}
-        known.update((piece, tokens) for piece, tokens in fresh.items() if len(piece) < 64 and not piece[-1:].isspace() and not piece[1:2].isspace())
-        return [np.array([t for piece in pieces for t in (known.get(piece) or fresh.get(piece, ()))], dtype=np.int32) for pieces in cut]
+            self._after_space.clear()
+        known = self._after_space
+        cut = [[text] if _WIDE_SPACE.search(text) else text.split(" ") for text in texts]
+        new = list(set(chain.from_iterable(parts[1:] for parts in cut)).difference(known))
+        known.update(zip(new, self._encode_parts([" " + part for part in new])))
+        heads = self._encode_parts([parts[0] for parts in cut])
+        found = [np.array([*head, *chain.from_iterable(map(known.__getitem__, parts[1:]))], dtype=np.int32) for head, parts in zip(heads, cut)]
+        for part in new:
+            if len(part) >= _LONG:
+                del known[part]
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
