@@ -16,17 +16,19 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from vigila.sources.tables import scan_table
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WIDE_SPACE = regex.compile(r" \s|\s ")
 _KEPT_WORDS = 1 << 19  # remembered words, and remembered pairs of tokens, in each Python worker
+_ROWS_AT_ONCE = 256
 _LONG = 64             # characters from which a word is not remembered
 
 
@@ -210,27 +212,19 @@ def ship_vocabulary(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(text: Column, vocabulary: str) -> Column:
-    """Token ids of a text column as ``array<int>``; null and empty texts have none."""
-    @F.pandas_udf("array<int>")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _coded(vocabulary: str):
+    """Add ``token_ids`` and ``decoded_text`` to Arrow batches that hold a ``text``, a few hundred rows at a time."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _vocabulary(vocabulary)
-        for texts in batches:
-            out = []
-            for start in range(0, len(texts), 256):
-                out += known.encode_batch(texts.iloc[start:start + 256].fillna("").tolist())
-            yield pd.Series(out, dtype=object)
-    return tokens(text)
-
-
-def decode(ids: Column, vocabulary: str) -> Column:
-    """The text of an ``array<int>`` of token ids; a null array gives an empty text."""
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _vocabulary(vocabulary)
-        for rows in batches:
-            yield pd.Series([known.decode(np.asarray(r, dtype=np.int64)) if r is not None else "" for r in rows], dtype=object)
-    return texts(ids)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                rows = batch.slice(start, _ROWS_AT_ONCE)
+                ids = known.encode_batch([text or "" for text in rows.column("text").to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                texts = pa.array([known.decode(own) for own in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(ends, np.concatenate(ids)), texts],
+                                                 names=[*rows.schema.names, "token_ids", "decoded_text"])
+    return code
 
 
 def with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -239,8 +233,9 @@ def with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     Null texts count as empty.  Columns of those two names are replaced; all others, repeated
     rows included, stay as they are.
     """
-    name = ship_vocabulary(docs.sparkSession, tokenizer)
-    return docs.withColumn("token_ids", encode(F.col("text"), name)).withColumn("decoded_text", decode(F.col("token_ids"), name))
+    docs = docs.drop("token_ids", "decoded_text")
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded_text", StringType())])
+    return docs.mapInArrow(_coded(ship_vocabulary(docs.sparkSession, tokenizer)), schema)
 
 
 def default_tokenizer() -> str:
