@@ -86,13 +86,15 @@ def fit(labelled: DataFrame) -> dict | None:
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [weighted(text, idf) for text in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "nth": batch["nth"], "used": [r[0] for r in rows], "weights": [r[1] for r in rows]})
+            yield pd.DataFrame({"lang": batch["lang"], "nth": batch["nth"], "used": [r[0].astype(np.uint16).tobytes() for r in rows],
+                                "weights": [r[1].astype(np.float32).tobytes() for r in rows]})
 
     joined = labelled.select("doc_id", "text").join(chosen, "doc_id")
-    sample = joined.mapInPandas(features, "lang string, nth int, used array<int>, weights array<double>").toPandas()
+    sample = joined.mapInPandas(features, "lang string, nth int, used binary, weights binary").toPandas()
     languages = sorted(sample["lang"].unique())
     sample = sample.sort_values(["nth", "lang"], ignore_index=True)
-    rows = [(np.asarray(u), np.asarray(v), languages.index(lang)) for u, v, lang in zip(sample["used"], sample["weights"], sample["lang"])]
+    rows = [(np.frombuffer(u, np.uint16), np.frombuffer(v, np.float32), languages.index(lang))
+            for u, v, lang in zip(sample["used"], sample["weights"], sample["lang"])]
     weights = fit_ftrl([r for i, r in enumerate(rows) if i % 5], len(languages)) if len(rows) > 5 else fit_ftrl(rows, len(languages))
     aside = rows[::5]
     scores, truth = np.array([v @ weights[u] for u, v, _ in aside]), np.array([label for *_, label in aside])
