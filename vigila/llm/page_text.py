@@ -10,9 +10,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigila.session import checkpointed
 from vigila.sources.tables import scan_table
 
 PAGES_PER_GROUP = 64  # pages of one host that are aligned with each other in one task
+BROADCAST_HOSTS = 100_000  # hosts of several groups up to which their list is broadcast; beyond it, the join is shuffled
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
@@ -210,9 +212,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     told = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    groups = told.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups"))
-    dealt = told.join(groups, "host").withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
-    return dealt.groupBy("host", "group").applyInPandas(_extract, "page_id long, url string, text string")
+    large = checkpointed(told.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups")).where("groups > 1"))
+    few = large.count() <= BROADCAST_HOSTS
+    number = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
+    # One column for host and number: grouped by both, a large host could stay in the one partition of its name.
+    dealt = told.join(F.broadcast(large) if few else large, "host", "left").withColumn("group", F.concat_ws(" ", number, "host"))
+    return dealt.select("group", "page_id", "url", "html").groupBy("group").applyInPandas(_extract, "page_id long, url string, text string")
 
 
 def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
