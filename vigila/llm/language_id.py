@@ -13,6 +13,7 @@ from vigila.sources.tables import scan_table
 
 FEATURES = 1 << 14
 ROWS_PER_LANGUAGE = 1500  # labelled documents per language that the classifier is fitted on
+LOTS = 64                 # parts in which a language's documents are first chosen from
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -80,8 +81,13 @@ def fit(labelled: DataFrame) -> dict | None:
         return None
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= ROWS_PER_LANGUAGE)
+    # First within lots, so that the last numbering of a common language reads a bounded number of rows.
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(LOTS))
+    chosen = labelled.select("doc_id", "lang")
+    for keys in (["lang", lot], ["lang"]):
+        by_hash = Window.partitionBy(*keys).orderBy(*order)
+        chosen = chosen.withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= ROWS_PER_LANGUAGE)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
