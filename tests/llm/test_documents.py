@@ -20,6 +20,7 @@ from vigila.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from vigila.llm.private_data import find_private_data, redact
 from vigila.llm.repeated_passages import remove_repeated_passages, repeated_passages
 from vigila.llm.sharding import difference, shard_documents
+from vigila.llm.similar_sets import similar_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -43,6 +44,17 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_links_in_a_large_bucket_need_no_pivot(spark):
+    members = {unit: list(range(unit * 100, unit * 100 + 10)) for unit in range(600)}
+    linked = {(0, 599), (7, 300), (300, 450)}
+    for low, high in sorted(linked):
+        members[high] = members[low]
+    signatures = spark.createDataFrame([(unit, 10, [1]) for unit in members], "unit long, n long, bands array<long>")
+    sets = spark.createDataFrame(list(members.items()), "unit long, shingles array<long>")
+    found = similar_groups(signatures, lambda wanted: sets.join(wanted, "unit", "left_semi"), 80)
+    assert {r.id: r.component for r in found.collect()} == {0: 0, 599: 0, 7: 7, 300: 7, 450: 7}
+
+
 def test_tokens_equal_the_tokenizer(docs):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     for row in with_tokens(docs, default_tokenizer()).collect():

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigila.llm.components import connected_components
 from vigila.session import checkpointed
 
-SMALL_BUCKET = 16  # members up to which all pairs of a bucket can be compared
+SMALL_BUCKET = 16  # members up to which the pairs of a bucket are joined; larger buckets are compared in blocks
+BLOCK = 256        # members of a large bucket on each side of a block
 
 
 def similar_groups(signatures: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -22,11 +25,9 @@ def similar_groups(signatures: DataFrame, load_sets: Callable[[DataFrame], DataF
 
     Sets that share a band key are candidates.  First every member of a bucket is compared with
     the bucket's most central member, the one whose buckets are largest; that joins a group of
-    near copies with as many comparisons as it has members.  Members that are still in different
-    components are then compared with each other: all of them in buckets of up to
-    ``SMALL_BUCKET`` members, and in larger ones those that stand side by side when the bucket is
-    ordered by another band.  This repeats with other orders for as long as it finds links, so
-    the comparisons grow with the members of a group and not with their pairs.
+    near copies with as many comparisons as it has members.  Then all candidates that are still in
+    different components are compared: every member outside a bucket's largest component with
+    every other member.  So no link between candidates that would join two components is missed.
     """
     rows = signatures.select("unit", "n", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
@@ -40,39 +41,80 @@ def similar_groups(signatures: DataFrame, load_sets: Callable[[DataFrame], DataF
                     .where(_sizes_allow(F.col("n"), F.col("pivot.n"), percent))
                     .select(F.greatest("unit", "pivot.unit").alias("a"), F.least("unit", "pivot.unit").alias("b")))
     links = checkpointed(_confirmed(pairs.distinct(), sets, percent))
-    found = connected_components(links)
-
-    turn = 0
-    while True:
-        pairs = _open_pairs(buckets, found, signatures, percent, turn)
-        late = checkpointed(_confirmed(pairs, sets, percent))
-        if not late.head(1):
-            return found
+
+    for find in (_links_of_small_buckets, _links_of_large_buckets):
+        late = checkpointed(find(_split_buckets(buckets, connected_components(links)), sets, percent))
         links = links.unionAll(late)
-        found, turn = connected_components(links), turn + 1
+    return connected_components(links)
 
 
-def _open_pairs(buckets: DataFrame, found: DataFrame, signatures: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Candidates that lie in different components although they share a bucket."""
+def _split_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their ``component``."""
     labelled = (buckets.join(found.withColumnRenamed("id", "unit"), "unit", "left")
                        .select("band", "unit", "n", "members", F.coalesce("component", "unit").alias("component")))
     split = labelled.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("two")).where("one <> two")
-    rows = checkpointed(labelled.join(split, "band", "left_semi"))
-    ends = F.greatest("unit", "other.unit").alias("a"), F.least("unit", "other.unit").alias("b")
-    allowed = (F.col("component") != F.col("other.component")) & _sizes_allow(F.col("n"), F.col("other.n"), percent)
-
-    large = rows.where(F.col("members") > SMALL_BUCKET).join(signatures.select("unit", "bands"), "unit")
-    place = F.array_position("bands", F.col("band"))
-    pairs = None
-    for shift in range(1 + 3 * turn, 4 + 3 * turn):
-        order = Window.partitionBy("band").orderBy(F.get("bands", ((place + shift) % F.size("bands")).cast("int")), "unit")
-        near = large.withColumn("other", F.lead(F.struct("unit", "component", "n")).over(order)).where(allowed).select(*ends)
-        pairs = near if pairs is None else pairs.unionAll(near)
-    if turn == 0:
-        small = rows.where(F.col("members") <= SMALL_BUCKET)
-        others = small.select("band", F.struct("unit", "component", "n").alias("other"))
-        pairs = pairs.unionAll(small.join(others, "band").where("unit < other.unit").where(allowed).select(*ends))
-    return pairs.distinct()
+    return checkpointed(labelled.join(split.select("band"), "band", "left_semi"))
+
+
+def _links_of_small_buckets(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    small = split.where(F.col("members") <= SMALL_BUCKET)
+    others = small.select("band", F.struct("unit", "component", "n").alias("other"))
+    pairs = (small.join(others, "band").where("unit < other.unit and component <> other.component")
+                  .where(_sizes_allow(F.col("n"), F.col("other.n"), percent))
+                  .select(F.col("other.unit").alias("a"), F.col("unit").alias("b")))
+    return _confirmed(pairs.distinct(), sets, percent)
+
+
+def _links_of_large_buckets(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components of large buckets.
+
+    The members outside the largest component and all members are dealt into blocks, and every
+    block of the first meets every block of the second in a task of its own.
+    """
+    large = split.where(F.col("members") > SMALL_BUCKET)
+    parts = large.groupBy("band", "component").agg(F.count("*").alias("part"))
+    most = parts.groupBy("band").agg(F.max(F.struct("part", "component")).alias("most"))
+    told = large.join(most, "band").withColumn("outside", F.col("component") != F.col("most.component"))
+    lots = lambda count: F.ceil(count / BLOCK).cast("int")
+    of_outside, of_all = lots(F.col("members") - F.col("most.part")), lots(F.col("members"))
+    own = lambda count: F.pmod(F.xxhash64("unit"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    asking = told.where("outside").select("band", "unit", "component", F.lit(True).alias("asks"), own(of_outside).alias("one"), every(of_all).alias("two"))
+    asked = told.select("band", "unit", "component", F.lit(False).alias("asks"), every(of_outside).alias("one"), own(of_all).alias("two"))
+    placed = asking.unionAll(asked).join(sets, "unit").withColumn("block", F.xxhash64("band", "one", "two"))
+    return (placed.select("block", "unit", "component", "asks", "shingles")
+                  .groupBy("block").applyInArrow(_joining_links(percent), "a long, b long").distinct())
+
+
+def _joining_links(percent: int):
+    """Compare the asking sets of a block with the others; one link for every two components that it joins."""
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        asks = block["asks"].to_numpy()
+        units, shingles = block["unit"].to_numpy(), block["shingles"].combine_chunks()
+        parts = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        sizes = np.diff(shingles.offsets.to_numpy())
+        words = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
+        sets = np.split(words, np.cumsum(sizes)[:-1])
+        asked = np.flatnonzero(~asks)
+        links = []
+        if len(asked):
+            held, starts = np.concatenate([sets[i] for i in asked]), np.cumsum(sizes[asked]) - sizes[asked]
+            own = np.zeros(len(words), dtype=np.int32)
+            for i in np.flatnonzero(asks):
+                near = np.minimum(sizes[i], sizes[asked]) * 100 >= np.maximum(sizes[i], sizes[asked]) * percent
+                if not (near & (parts[asked] != parts[i])).any():
+                    continue
+                own[sets[i]] = 1
+                common = np.add.reduceat(own[held], starts)
+                own[sets[i]] = 0
+                linked = asked[common * 100 >= (sizes[i] + sizes[asked] - common) * percent]
+                for j in linked[np.unique(parts[linked], return_index=True)[1]]:
+                    if parts[j] != parts[i]:
+                        links.append((max(units[i], units[j]), min(units[i], units[j])))
+                        parts[parts == parts[j]] = parts[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return compare
 
 
 def _sizes_allow(one, two, percent: int):
