@@ -32,6 +32,12 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 20))
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(1, 9)] + [(20, [1.0, 1.0, 1.0]), (21, [1.0, 2.0, 3.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(1, 20), 3).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 8, 9.0), (1, 2, 7, 8.0), (1, 3, 6, 7.0), (20, 1, 21, 6.0)]
+
+
 def test_no_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 

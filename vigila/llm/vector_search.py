@@ -45,14 +45,16 @@ def hilbert_keys(cells: np.ndarray) -> np.ndarray:
 def _curve_key(vector: Column, curve: int) -> Column:
     @F.pandas_udf("long")
     def keys(vectors: pd.Series) -> pd.Series:
-        if not len(vectors):
-            return pd.Series([], dtype="int64")
-        rows = np.stack(vectors.to_list()).astype(np.float64)
-        rng = np.random.default_rng(curve)
-        axes, shift = rng.standard_normal((rows.shape[1], AXES)), rng.random(AXES)
-        flat = rows / np.linalg.norm(rows, axis=1, keepdims=True) @ axes
-        cells = np.clip((flat / 8 + 0.5 + (shift - 0.5) / 4) * (1 << BITS), 0, (1 << BITS) - 1)
-        return pd.Series(hilbert_keys(cells.astype(np.int64)))
+        found, lengths = np.zeros(len(vectors), dtype=np.int64), np.array([len(v) for v in vectors])
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            rows = np.stack(vectors.iloc[at].to_list()).astype(np.float64)
+            rng = np.random.default_rng(curve)
+            axes, shift = rng.standard_normal((length, AXES)), rng.random(AXES)
+            flat = rows / np.linalg.norm(rows, axis=1, keepdims=True) @ axes
+            cells = np.clip((flat / 8 + 0.5 + (shift - 0.5) / 4) * (1 << BITS), 0, (1 << BITS) - 1)
+            found[at] = hilbert_keys(cells.astype(np.int64))
+        return pd.Series(found)
     return keys(vector)
 
 
@@ -79,6 +81,7 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
 
 def _visit(queries: DataFrame, rows: DataFrame, keys: list[str], k: int) -> DataFrame:
     compare = lambda q, r: _best(q, r, k)
+    queries = queries.select(*[F.col(name).alias(name) for name in queries.columns])  # both sides stem from the same rows
     return queries.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
 
 
@@ -96,34 +99,33 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     over, and the rest are searched, so the answer is exact however little structure the vectors
     have.  Ties go to the smaller ``vec_id``.
 
-    Vectors that are null, zero, of a length other than the longest, or hold null or non-finite
-    components take no part.  Repeated rows of one ``vec_id`` count once.
+    Vectors are compared with those of their own length.  Vectors that are null, zero, or hold null
+    or non-finite components take no part.  Repeated rows of one ``vec_id`` count once.
     """
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     kept = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), is_query.alias("is_query")).where(sound)
-    longest = kept.agg(F.max(F.size("vector"))).first()[0]
-    kept = checkpointed(kept.where(F.size("vector") == F.lit(longest)).dropDuplicates(["vec_id"]))
+    kept = checkpointed(kept.dropDuplicates(["vec_id"]).withColumn("length", F.size("vector")))
 
     near, blocks = None, None
     for curve in range(CURVES):
         keyed = kept.withColumn("curve_key", _curve_key(F.col("vector"), curve))
-        placed = with_positions(keyed, [F.col("curve_key"), F.col("vec_id")])
-        placed = placed.select("vec_id", "vector", "is_query", F.floor((F.col("position") - 1) / (BLOCK // 4)).alias("block"))
+        placed = with_positions(keyed, [F.col("length"), F.col("curve_key"), F.col("vec_id")])
+        placed = placed.select("vec_id", "vector", "length", "is_query", F.floor((F.col("position") - 1) / (BLOCK // 4)).alias("block"))
         blocks = blocks or placed.withColumn("block", F.floor(F.col("block") / 4))
-        asking = placed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.lit(float("-inf")).alias("floor"),
+        asking = placed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), "length", F.lit(float("-inf")).alias("floor"),
                                                  F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"))
-        found = _visit(asking, placed, ["block"], k)
+        found = _visit(asking, placed, ["length", "block"], k)
         near = found if near is None else near.unionAll(found)
     floors = _top(near, k).select("query_id", F.when(F.size("best") >= k, F.get("best", F.lit(k - 1))["score"]).alias("floor"))
 
     packs = kept.where("is_query").count() // QUERY_PACK + 1
-    last = blocks.agg(F.max("block")).first()[0] or 0
-    asking = (kept.where("is_query").select(F.col("vec_id").alias("query_id"), "vector").join(floors, "query_id", "left")
-                  .select("query_id", F.col("vector").alias("asked"), F.coalesce("floor", F.lit(float("-inf"))).alias("floor"),
-                          F.pmod(F.xxhash64("query_id"), F.lit(packs)).alias("pack"), F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block")))
-    rows = blocks.select("vec_id", "vector", "block", F.explode(F.sequence(F.lit(0), F.lit(packs - 1))).alias("pack"))
-    return (_top(_visit(asking, rows, ["pack", "block"], k), k)
+    spans = F.broadcast(blocks.groupBy("length").agg(F.min("block").alias("first"), F.max("block").alias("last")))
+    asking = (kept.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", "length").join(floors, "query_id", "left").join(spans, "length")
+                  .select("query_id", F.col("vector").alias("asked"), "length", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"),
+                          F.pmod(F.xxhash64("query_id"), F.lit(packs)).alias("pack"), F.explode(F.sequence("first", "last")).alias("block")))
+    rows = blocks.select("vec_id", "vector", "length", "block", F.explode(F.sequence(F.lit(0), F.lit(packs - 1))).alias("pack"))
+    return (_top(_visit(asking, rows, ["length", "pack", "block"], k), k)
             .select("query_id", F.posexplode("best").alias("at", "one"))
             .select("query_id", (F.col("at") + 1).cast("int").alias("rank"), "one.vec_id", "one.score"))
 
