@@ -55,3 +55,13 @@ def test_template_of_a_host_without_article_tags(spark):
     rows = [(i, f"http://b.example/{i}", f"<body><div><div>Our house rules</div></div><div><p>Story {i} is told here.</p></div></body>") for i in range(9)]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert all(r.text == f"Story {r.page_id} is told here." for r in found)
+
+
+def test_stories_published_twice_are_no_template(spark):
+    tale = "A long tale of the sea and of those who sail on it, told in full. " * 4
+    told = {1: tale, 2: tale, 3: "Another story, as long as one needs to be. " * 5}
+    rows = [(i, f"http://d.example/{i}", f"<body><div>House rules</div><div class='day'>Day {i}</div><div class='text'>{text}</div></body>") for i, text in told.items()]
+    copies = [(i, f"http://e.example/{i}", rows[0][2].replace("Day 1", f"Day {i}")) for i in range(10, 16)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Day {i}\n{text.strip()}" for i, text in told.items())
+    assert all(tale.strip() in found[i] for i in range(10, 16))

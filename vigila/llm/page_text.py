@@ -25,6 +25,7 @@ NEVER_TEXT = {"script", "style", "noscript", "template", "head", "title", "nav",
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
                        r"comments?|disqus|replies|sidebar|widget|related|recommended|share|sharing|social|nav|navbar|navigation|menu|breadcrumbs?|"
                        r"pagination|pager|footer|masthead|contentinfo|complementary|search|login)(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 CLOSED_BY_BLOCK = {"p"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -35,7 +36,7 @@ class Node:
     __slots__ = ("tag", "marks", "children", "fixed")
 
     def __init__(self, tag: str, marks: str = ""):
-        self.tag, self.marks, self.children, self.fixed = tag, marks, [], 0
+        self.tag, self.marks, self.children, self.fixed = tag, marks, [], False
 
     def elements(self) -> list[Node]:
         return [c for c in self.children if isinstance(c, Node)]
@@ -93,8 +94,8 @@ def is_furniture(node: Node) -> bool:
     return node.tag in NEVER_TEXT or bool(node.marks and node.tag not in ("html", "body", "article", "main") and FURNITURE.search(node.marks))
 
 
-def blocks(node: Node) -> list[str]:
-    """The texts of a subtree's blocks in page order, without furniture."""
+def blocks(node: Node, template: bool = True) -> list[str]:
+    """The texts of a subtree's blocks in page order, without furniture, and without marked nodes unless ``template``."""
     found, run = [], []
 
     def end():
@@ -114,7 +115,7 @@ def blocks(node: Node) -> list[str]:
             run.append(child)
         elif child.tag == "br":
             run.append(" ")
-        elif not is_furniture(child) and not (child.tag == "header" and node.tag != "article"):
+        elif (template or not child.fixed) and not is_furniture(child) and not (child.tag == "header" and node.tag != "article"):
             block = child.tag not in INLINE
             if block:
                 end()
@@ -124,43 +125,59 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
-def match(one: list[Node], two: list[Node]) -> list[tuple[Node, Node]]:
-    """Align two lists of siblings by simple tree matching on their names and attributes, in order."""
-    a, b = len(one), len(two)
-    best = [[0] * (b + 1) for _ in range(a + 1)]
-    alike = lambda i, j: one[i].tag == two[j].tag and one[i].marks == two[j].marks
-    for i in range(a - 1, -1, -1):
-        for j in range(b - 1, -1, -1):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + 1 if alike(i, j) else 0)
-    pairs, i, j = [], 0, 0
-    while i < a and j < b:
-        if alike(i, j) and best[i][j] == best[i + 1][j + 1] + 1:
-            pairs.append((one[i], two[j]))
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return pairs
-
-
 def _frame(node: Node) -> list[Node]:
     """The children that can belong to a page's frame: blocks that hold more than running text."""
     return [c for c in node.elements() if c.tag not in INLINE and c.tag not in NEVER_TEXT and c.tag not in ("p", "li", "tr")]
 
 
+def _placed_texts(page: Node) -> dict[tuple[str, str], list[Node]]:
+    """The frame's nodes by the path of names and attributes that leads to them, and their text; outer nodes come first.
+
+    Headings inside an article belong to its text, however often they recur.
+    """
+    found, todo = {}, [("", page)]
+    for path, node in todo:
+        inside = "/article " in path or "/main " in path
+        for child in _frame(node):
+            if inside and child.tag in HEADINGS:
+                continue
+            place = f"{path}/{child.tag} {child.marks}"
+            if text := "\n".join(blocks(child)):
+                if child.tag not in ("html", "body", "article", "main"):
+                    found.setdefault((place, text), []).append(child)
+                todo.append((place, child))
+    return found
+
+
 def mark_template(pages: list[Node]) -> None:
-    """Align every page with the first and count, for each aligned node, the pages that repeat its text."""
-    for page in pages[1:]:
-        todo = [(pages[0], page)]
-        while todo:
-            one, two = todo.pop()
-            for left, right in match(_frame(one), _frame(two)):
-                if (text := blocks(left)) and text == blocks(right):
-                    left.fixed += 1
-                    right.fixed += 1
-                elif left.tag not in ("article", "main"):
-                    todo.append((left, right))
+    """Align the pages by their paths and mark the nodes whose text recurs on most pages with different stories.
+
+    Pages that have little besides one long repeated text are taken for copies of one story and
+    count once, so a story is not mistaken for template because it was published several times.
+    """
+    placed = [_placed_texts(page) for page in pages]
+    held = Counter(key for keys in placed for key in keys)
+    stories = {}
+    for number, (page, keys) in enumerate(zip(pages, placed)):
+        longest = max((key for key in keys if held[key] * 2 > len(pages)), key=lambda key: len(key[1]), default=None)
+        repeated = sum(len(text) for text in {text for _, text in _outermost(keys, held, len(pages))})
+        own = sum(map(len, blocks(page))) - repeated
+        stories.setdefault(longest if longest and own * 4 < len(longest[1]) else number, set()).update(keys)
+    told = Counter(key for keys in stories.values() for key in keys)
+    for keys in placed:
+        for key, nodes in keys.items():
+            if told[key] > 1 and told[key] * 2 > len(stories):
+                for node in nodes:
+                    node.fixed = True
+
+
+def _outermost(keys: dict, held: Counter, pages: int) -> list[tuple[str, str]]:
+    """The keys that most pages hold, without those inside another of them."""
+    found = []
+    for place, text in keys:
+        if held[place, text] * 2 > pages and not any(place.startswith(f"{outer}/") and text in whole for outer, whole in found):
+            found.append((place, text))
+    return found
 
 
 def main_text(page: Node) -> str:
@@ -194,13 +211,11 @@ def main_text(page: Node) -> str:
 
 
 def _extract(rows: pd.DataFrame) -> pd.DataFrame:
-    pages = [parse(html) for html in rows["html"]]
-    different = Counter()
-    aligned = [page for page, html in zip(pages, rows["html"]) if not different[html] and not different.update([html])]
-    if len(aligned) > 2:
-        mark_template(aligned)
-    texts = {id(page): main_text(page) for page in pages}
-    return pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": [texts[id(page)] for page in pages]})
+    pages = {html: parse(html) for html in rows["html"].unique()}
+    if len(pages) > 2:
+        mark_template(list(pages.values()))
+    texts = {html: main_text(page) for html, page in pages.items()}
+    return pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": [texts[html] for html in rows["html"]]})
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
