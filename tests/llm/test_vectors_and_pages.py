@@ -57,6 +57,13 @@ def test_template_of_a_host_without_article_tags(spark):
     assert all(r.text == f"Story {r.page_id} is told here." for r in found)
 
 
+def test_template_inside_articles_is_dropped(spark):
+    rows = [(i, f"http://c.example/{i}", f"<article><h1>Title {i}</h1><p>Story {i} is told here.</p><div>Get our letter every week</div></article>")
+            for i in range(9)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Title {r.page_id}\nStory {r.page_id} is told here." for r in found)
+
+
 def test_stories_published_twice_are_no_template(spark):
     tale = "A long tale of the sea and of those who sail on it, told in full. " * 4
     told = {1: tale, 2: tale, 3: "Another story, as long as one needs to be. " * 5}

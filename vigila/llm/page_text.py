@@ -183,8 +183,8 @@ def _outermost(keys: dict, held: Counter, pages: int) -> list[tuple[str, str]]:
 def main_text(page: Node) -> str:
     """The text of a page's content slot.
 
-    That is its ``article`` or ``main`` elements, or else the blocks that vary between the pages
-    of the host; constant blocks count only where nothing varies.
+    That is what varies between the pages of the host: within the ``article`` or ``main`` elements,
+    or else on the whole page.  Constant blocks count only where nothing varies.
     """
     for tag in ("article", "main"):
         slots, todo = [], [page]
@@ -195,7 +195,8 @@ def main_text(page: Node) -> str:
             elif not is_furniture(node):
                 todo.extend(reversed(node.elements()))
         if slots:
-            return "\n".join(text for slot in slots for text in blocks(slot))
+            varying = [text for slot in slots for text in blocks(slot, template=False)]
+            return "\n".join(varying or [text for slot in slots for text in blocks(slot)])
     varying = Node("#slot")
     todo = [(page, varying)]
     while todo:
