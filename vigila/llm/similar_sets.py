@@ -13,7 +13,7 @@ from vigila.llm.components import connected_components
 from vigila.session import checkpointed
 
 SMALL_BUCKET = 16  # members up to which the pairs of a bucket are joined; larger buckets are compared in blocks
-BLOCK = 256        # members of a large bucket on each side of a block
+BLOCK = 512        # members of a large bucket on each side of a block
 
 
 def similar_groups(signatures: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -81,8 +81,10 @@ def _links_of_large_buckets(split: DataFrame, sets: DataFrame, percent: int) ->
     every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
     asking = told.where("outside").select("band", "unit", "component", F.lit(True).alias("asks"), own(of_outside).alias("one"), every(of_all).alias("two"))
     asked = told.select("band", "unit", "component", F.lit(False).alias("asks"), every(of_outside).alias("one"), own(of_all).alias("two"))
-    placed = asking.unionAll(asked).join(sets, "unit").withColumn("block", F.xxhash64("band", "one", "two"))
-    return (placed.select("block", "unit", "component", "asks", "shingles")
+    # A member on both sides of a block is sent once.
+    placed = (asking.unionAll(asked).groupBy(F.xxhash64("band", "one", "two").alias("block"), "unit", "component")
+                    .agg(F.bool_or("asks").alias("asks"), F.bool_or(~F.col("asks")).alias("asked")))
+    return (placed.join(sets, "unit").select("block", "unit", "component", "asks", "asked", "shingles")
                   .groupBy("block").applyInArrow(_joining_links(percent), "a long, b long").distinct())
 
 
@@ -96,7 +98,7 @@ def _joining_links(percent: int):
         sizes = np.diff(shingles.offsets.to_numpy())
         words = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
         sets = np.split(words, np.cumsum(sizes)[:-1])
-        asked = np.flatnonzero(~asks)
+        asked = np.flatnonzero(block["asked"].to_numpy())
         links = []
         if len(asked):
             held, starts = np.concatenate([sets[i] for i in asked]), np.cumsum(sizes[asked]) - sizes[asked]
