@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import os
+import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vigila.llm.sequence_packing import WEIGHTS, best_fit, pack_pieces, token_pieces, training_sequences
+from vigila.llm.vector_codes import vector_codes
 
 WORD_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -62,3 +67,45 @@ def test_sequences_hold_their_documents_tokens(spark, docs):
     made = {r.sequence_id: r for r in training_sequences(pack_pieces(pieces)).collect()}
     for row in pack_pieces(pieces).collect():
         assert zlib.crc32(made[row.sequence_id].tokens[4 * row.offset:4 * (row.offset + row.length)]) == zlib.crc32(row.tokens)
+
+
+def plain_codes(rows):
+    """Codes, errors and codebooks by the definition, in Python numbers."""
+    kept = {i: [math.floor(x * 1024) for x in v] for i, v, _ in rows if v and all(x is not None and math.isfinite(x) for x in v)}
+    width = len(next(iter(kept.values()))) // 4
+    parts = {i: [v[p * width:(p + 1) * width] for p in range(4)] for i, v in kept.items()}
+    books = [[parts[i][p] for i in sorted(parts)[:256]] for p in range(4)]
+
+    def nearest(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), k) for k, entry in enumerate(book))
+
+    for _ in range(4):
+        for p, book in enumerate(books):
+            members = defaultdict(list)
+            for own in parts.values():
+                members[nearest(own[p], book)[1]].append(own[p])
+            for k, inside in members.items():
+                book[k] = [sum(column) // len(inside) for column in zip(*inside)]
+    found = {i: [nearest(part, book) for part, book in zip(own, books)] for i, own in parts.items()}
+    labels = {i: label for i, _, label in rows}
+    errors = {i: sum(d for d, _ in f) for i, f in found.items()}
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    return {i: ("".join(f"{k:02x}" for _, k in f), errors[i], sum(errors[j] for j in errors if labels[j] == labels[i]), digest) for i, f in found.items()}
+
+
+def test_vector_codes_equal_the_definition(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.choice([rng.gauss(0, 1), 0.5, -0.25]) for _ in range(8)], rng.choice([1, 2, None])) for i in range(700)]
+    rows += [(i + 700, rows[i % 3][1], 3) for i in range(200)]
+    rows += [(2000, None, 1), (2001, [1.0] * 7 + [None], 1), (2002, [float("nan")] * 8, 1), (2003, [float("inf")] * 8, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(5)
+    exact = [(i, v and [x if x is None else float(np.float32(x)) for x in v], label) for i, v, label in rows]
+    assert {r.vec_id: tuple(r)[1:] for r in vector_codes(table).collect()} == plain_codes(exact)
+
+
+def test_vector_codes_of_odd_tables(spark):
+    schema = "vec_id long, embedding array<float>, label string, error int, code int"
+    assert vector_codes(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, [1e30] * 4, "a", 0, 0), (1, [1e30] * 4, "a", 0, 0), (2, [0.5] * 8, None, 0, 0), (3, [1.0] * 6, "b", 0, 0), (None, [1.0] * 4, "b", 0, 0), (4, [], "b", 0, 0)]
+    found = sorted(map(tuple, vector_codes(spark.createDataFrame(rows, schema)).select("vec_id", "code", "error").collect()))
+    assert found == [(1, "00000000", 0), (1, "00000000", 0), (2, "00000000", 0)]
