@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vigila.llm.collocations import collocations
 from vigila.llm.sequence_packing import WEIGHTS, best_fit, pack_pieces, token_pieces, training_sequences
 from vigila.llm.vector_codes import vector_codes
 
@@ -109,3 +111,42 @@ def test_vector_codes_of_odd_tables(spark):
     rows = [(1, [1e30] * 4, "a", 0, 0), (1, [1e30] * 4, "a", 0, 0), (2, [0.5] * 8, None, 0, 0), (3, [1.0] * 6, "b", 0, 0), (None, [1.0] * 4, "b", 0, 0), (4, [], "b", 0, 0)]
     found = sorted(map(tuple, vector_codes(spark.createDataFrame(rows, schema)).select("vec_id", "code", "error").collect()))
     assert found == [(1, "00000000", 0), (1, "00000000", 0), (2, "00000000", 0)]
+
+
+def plain_collocations(rows, least, top):
+    """Collocations by the definition, from dictionaries of all phrases."""
+    counts, totals, found = defaultdict(int), defaultdict(int), defaultdict(list)
+    for language, text in rows:
+        lower = (text or "").translate({upper: upper + 32 for upper in range(65, 91)})
+        for piece in re.split("[.,;:!?\n\x0b\x0c\r]", lower):
+            words = [w for w in re.split("[ \t]", piece) if w]
+            totals[language or "und"] += len(words)
+            for i in range(len(words)):
+                for j in range(i + 1, min(i + 5, len(words)) + 1):
+                    counts[language or "und", tuple(words[i:j])] += 1
+    frequent = {key: a for key, a in counts.items() if a >= least and len(key[1]) > 1}
+    within = defaultdict(int)
+    for (language, words), a in frequent.items():
+        for i in range(len(words)):
+            for j in range(i + 1, len(words) + 1):
+                if j - i < len(words):
+                    within[language, words[i:j]] = max(within[language, words[i:j]], a)
+    for (language, words), a in frequent.items():
+        if within[language, words] < a:
+            halves = [(counts[language, words[:k]], counts[language, words[k:]]) for k in range(1, len(words))]
+            score, _, l, r = min((1000 * a * totals[language] // (l * r), k, l, r) for k, (l, r) in enumerate(halves))
+            found[language].append((-score, -a, " ".join(words).encode(), l, r))
+    return sorted((language, rank, phrase.decode(), -a, l, r, totals[language], -score)
+                  for language, own in found.items() for rank, (score, a, phrase, l, r) in enumerate(sorted(own)[:top], 1))
+
+
+def test_collocations_equal_brute_force(spark, no_docs):
+    rng, words = random.Random(11), ["red", "Red", "École", "école", "x-1", "sun", "moon", "\x00", "ß", "a", "b"]
+    rows = [(rng.choice(["en", "fr", None]), "".join(rng.choice(words) + rng.choice([" ", " ", " ", "\t", "  ", ". ", "\n", "!?"]) for _ in range(rng.randint(0, 60))))
+            for _ in range(300)]
+    rows += [("en", "the same passage over and over again")] * 40 + [("en", None), (None, ""), ("de", "only once")]
+    table = spark.createDataFrame(rows, "lang string, text string").withColumn("n", F.lit(1)).withColumn("word", F.lit("x")).repartition(7)
+    want = plain_collocations(rows, 12, 50)
+    for book_size in (65_534, 4):
+        assert sorted(map(tuple, collocations(table, 12, 50, book_size=book_size).collect())) == want
+    assert collocations(no_docs).count() == 0
