@@ -23,7 +23,7 @@ from vigila.sources.tables import scan_table
 END_OF_DOCUMENT = 0      # token that closes every document
 PIECES_PER_LOT = 8192    # pieces that one task packs at a time
 WEIGHTS = (1.0, 0.25, 0.25)  # what free tokens, free document places and free attention cost weigh in the choice of a sequence
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 1024
 _KEPT_WORDS = 1 << 20    # remembered words and parts of texts in each Python worker
 _LONG = 64               # characters from which a part is not remembered
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -32,9 +32,10 @@ _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 class WordTokens:
     """Token ids of texts, as little-endian 32-bit numbers, by a lower-casing BPE tokenizer with word ends.
 
-    Such a tokenizer drops white space and encodes every word on its own.  So texts are cut at spaces,
-    each distinct part is cut into its words once, and the distinct words of a batch are encoded together:
-    a token that ends a word shows where the next one begins.
+    Such a tokenizer drops white space and encodes every word on its own.  So lower-case texts are cut at
+    spaces, each distinct part is cut into its words once, and the distinct words of a batch are encoded
+    together: a token that ends a word shows where the next one begins.  Texts whose words can't be read
+    off their lower-case form are left to the tokenizer as they are.
     """
 
     def __init__(self, path: str):
@@ -48,48 +49,46 @@ class WordTokens:
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         special = [regex.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = regex.compile("|".join(special) or "(?!)")
-        self._parts: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _whole(self, part: str) -> bytes:
-        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
-    def _plain(self, part: str, lower: str) -> bool:
-        """Whether the words of a part can be read off its lower-case form."""
-        return (part.isascii() or (is_normalized("NFC", part) and is_normalized("NFC", lower) and "Σ" not in part)) and (
-            part.isprintable() or part.replace("\n", "").isprintable())
+    def _parts(self, text: str) -> list[str] | None:
+        """The parts of a text between spaces in lower case, or None if it holds anything out of the ordinary."""
+        lower = text.lower()
+        plain = text.isascii() or (is_normalized("NFC", text) and is_normalized("NFC", lower) and "Σ" not in text)
+        if not plain or not text.replace("\n", "").isprintable() or self._special.search(text):
+            return None
+        return lower.split(" ")
 
-    def _learn_words(self, words: list[str]) -> None:
+    def _learn(self, parts: list[str]) -> None:
+        known = self._known
+        composed = [part for part in parts if not part.isalpha()]
+        split = list(map(_WORD.findall, composed))
+        words = list({part for part in parts if part.isalpha()}.union(chain.from_iterable(split)).difference(known))
         for at in range(0, len(words), 1024):
             group = words[at:at + 1024]
             ids = np.array(self._tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = np.flatnonzero(self._ends[ids]) + 1
             if len(ends) == len(group):
                 raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self._words.update(zip(group, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+                known.update(zip(group, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
             else:
-                self._words.update((word, self._whole(word)) for word in group)
-
-    def _learn(self, parts: list[str]) -> None:
-        lower = [part.lower() for part in parts]
-        split = [_WORD.findall(low) if self._plain(part, low) else None for part, low in zip(parts, lower)]
-        self._learn_words(list({word for words in split if words for word in words}.difference(self._words)))
-        words = self._words
-        self._parts.update((part, self._whole(part) if own is None else b"".join(map(words.__getitem__, own))) for part, own in zip(parts, split))
+                known.update((word, self._whole(word)) for word in group)
+        known.update([(part, b"".join(map(known.__getitem__, own))) for part, own in zip(composed, split)])
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
-        if len(self._parts) + len(self._words) > _KEPT_WORDS:
-            self._parts.clear()
-            self._words.clear()
-        special = {k for k, text in enumerate(texts) if self._special.search(text)}
-        cut = [[] if k in special else text.split(" ") for k, text in enumerate(texts)]
-        new = list(set(chain.from_iterable(cut)).difference(self._parts))
+        if len(self._known) > _KEPT_WORDS:
+            self._known.clear()
+        cut = list(map(self._parts, texts))
+        new = list(set(chain.from_iterable(filter(None, cut))).difference(self._known))
         self._learn(new)
-        known = self._parts.__getitem__
-        coded = [self._whole(texts[k]) if k in special else b"".join(map(known, parts)) for k, parts in enumerate(cut)]
+        known = self._known.__getitem__
+        coded = [self._whole(text) if parts is None else b"".join(map(known, parts)) for text, parts in zip(texts, cut)]
         for part in new:
             if len(part) >= _LONG:
-                del self._parts[part]
+                del self._known[part]
         return coded
 
 
@@ -135,23 +134,23 @@ def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int]) -> np.ndarray:
     lengths.  A piece goes where it fits under all three and leaves the smallest weighted residual,
     or else opens a new sequence.
     """
-    needs = np.stack([lengths, np.ones_like(lengths), lengths ** 2], axis=1).astype(np.float64)
-    capacities, smallest = np.array(capacity, dtype=np.float64), needs[-1] if len(needs) else None
-    weights = np.array(WEIGHTS) / capacities
-    free, names = np.empty((len(lengths), 3)), np.empty(len(lengths), dtype=np.int64)
+    needs = np.stack([lengths, np.ones_like(lengths), lengths ** 2]).astype(np.float64)
+    capacities, smallest = np.array(capacity, dtype=np.float64), needs[:, -1:].max(axis=1, initial=0)
+    weights = (np.array(WEIGHTS) / capacities) ** 2
+    free, names = np.empty((3, len(lengths))), np.empty(len(lengths), dtype=np.int64)
     placed, used, opened = np.empty(len(lengths), dtype=np.int64), 0, 0
-    for k, need in enumerate(needs):
-        left = free[:used] - need
-        residual = np.where((left >= 0).all(axis=1), ((left * weights) ** 2).sum(axis=1), np.inf)
+    for k, need in enumerate(needs.T):
+        left = free[:, :used] - need[:, None]
+        residual = np.where(left.min(axis=0) >= 0, weights @ (left * left), np.inf)
         at = int(residual.argmin()) if used else -1
         if at < 0 or residual[at] == np.inf:
             at, used, opened = used, used + 1, opened + 1
-            free[at], names[at] = capacities, opened - 1
-        free[at] -= need
+            free[:, at], names[at] = capacities, opened - 1
+        free[:, at] -= need
         placed[k] = names[at]
-        if (free[at] < smallest).any():  # full: the last open sequence takes its place in the arrays
+        if (free[:, at] < smallest).any():  # full: the last open sequence takes its place in the arrays
             used -= 1
-            free[at], names[at] = free[used], names[used]
+            free[:, at], names[at] = free[:, used], names[used]
     return placed
 
 
