@@ -20,8 +20,8 @@ BOOK = 65_534                  # most common words, which travel as 16-bit codes
 END, SPELLED = 65_534, 65_535  # codes of a piece's end and of a spelled word
 ROUTED_BY = 3                  # leading words that choose where longer phrases are counted
 WINDOWS_PER_LOT = 1_000_000
-_BYTES_AT_ONCE = 8 << 20
-_KEPT_COUNTS = 500_000
+_BYTES_AT_ONCE = 3 << 20
+_KEPT_COUNTS = 300_000
 _BREAK = b"\xff"               # a byte that no UTF-8 text holds
 
 # A-Z in lower case; . , ; : ! ? and line breaks end a piece.
@@ -112,8 +112,7 @@ def _windows(docs: DataFrame, book: list[str], spell: bool, lots: int) -> DataFr
         for batch in batches:
             for language, texts in _by_language(batch):
                 codes = _Codes(shared.value, spell)
-                words = _words(texts)
-                ids = np.fromiter(map(codes.__getitem__, words), dtype=np.int32, count=len(words))
+                ids = np.fromiter(map(codes.__getitem__, _words(texts)), dtype=np.int32)
                 routing = np.r_[np.arange(SPELLED + 1), [zlib.crc32(w) + (1 << 32) for w in codes.spelled], [0]].astype(np.uint64)
                 windows = np.full((len(ids), LONGEST), -1, dtype=np.int32)
                 windows[:, 0] = ids
