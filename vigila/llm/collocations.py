@@ -18,6 +18,7 @@ from vigila.sources.tables import scan_table
 LONGEST = 5                    # words of the longest phrase
 BOOK = 65_534                  # most common words, which travel as 16-bit codes; others are spelled
 END, SPELLED = 65_534, 65_535  # codes of a piece's end and of a spelled word
+SIEVE_BITS = 1 << 24           # size of the filter that tells rare words from those to be spelled
 ROUTED_BY = 3                  # leading words that choose where longer phrases are counted
 WINDOWS_PER_LOT = 1_000_000
 _BYTES_AT_ONCE = 3 << 20
@@ -67,16 +68,27 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def _sieve(common: DataFrame) -> bytes:
+    """A bit for every frequent word, at a place that its checksum gives; some rare words find a set bit, too."""
+    place = F.pmod(F.crc32(F.col("word").cast("binary")), F.lit(SIEVE_BITS))
+    bits = common.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, CAST(pmod(crc32(CAST(word AS BINARY)), 64) AS INT))").alias("bit"))
+    sieve = np.zeros(SIEVE_BITS // 64, dtype="<i8")
+    for row in bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).collect():  # at most one row per 64 bits
+        sieve[row.at] = row.bits
+    return sieve.tobytes()
+
+
 class _Codes(dict):
-    """Numbers of words: codes of the book, then a new number for every other word, or a break if none may follow."""
+    """Numbers of words: codes of the book, a new number for every other word that may be frequent, a break for the rest."""
 
-    def __init__(self, book: list[str], spell: bool):
+    def __init__(self, book: list[str], sieve: bytes):
         super().__init__((word.encode(), code) for code, word in enumerate(book))
         self[_BREAK] = -1
-        self._spell, self.spelled = spell, []
+        self._sieve, self.spelled = sieve, []
 
     def __missing__(self, word: bytes) -> int:
-        if not self._spell:
+        place = zlib.crc32(word) % SIEVE_BITS
+        if not self._sieve[place >> 3] >> (place & 7) & 1:
             return -1
         self.spelled.append(word)
         self[word] = number = SPELLED + len(self.spelled)
@@ -100,18 +112,18 @@ def _routed(windows: np.ndarray, routing: np.ndarray, leading: int, lots: int) -
         yield int(lot[low]), windows[low:high], counts[low:high]
 
 
-def _windows(docs: DataFrame, book: list[str], spell: bool, lots: int) -> DataFrame:
+def _windows(docs: DataFrame, book: list[str], sieve: bytes, lots: int) -> DataFrame:
     """Where each word starts a phrase, the words from there: packed by language, length and lot.
 
-    Pairs are routed by both words and longer windows by their first three, so that even a pair that
+    A word too rare for any phrase ends the windows before it.  Pairs are routed by both words and longer windows by their first three, so that even a pair that
     holds a large share of all places is counted in many tasks.  Repeated windows travel once, with a count.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(book)
+    shared = docs.sparkSession.sparkContext.broadcast((book, sieve))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, texts in _by_language(batch):
-                codes = _Codes(shared.value, spell)
+                codes = _Codes(*shared.value)
                 ids = np.fromiter(map(codes.__getitem__, _words(texts)), dtype=np.int32)
                 routing = np.r_[np.arange(SPELLED + 1), [zlib.crc32(w) + (1 << 32) for w in codes.spelled], [0]].astype(np.uint64)
                 windows = np.full((len(ids), LONGEST), -1, dtype=np.int32)
@@ -174,9 +186,8 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = 100, book_s
 
     ``docs`` has ``lang`` and ``text`` without nulls; ``words`` is ``count_words`` of it.
     """
-    common = words.where(F.col("n") >= least).groupBy("word").agg(F.sum("n").alias("n"))
+    common = checkpointed(words.where(F.col("n") >= least).groupBy("word").agg(F.sum("n").alias("n")))
     book = [row.word for row in common.orderBy(F.desc("n"), "word").limit(book_size).collect()]
-    spell = common.count() > len(book)  # otherwise words outside the book are too rare for any phrase
     lots = (words.agg(F.sum("n")).first()[0] or 0) // WINDOWS_PER_LOT + 1
     shared = docs.sparkSession.sparkContext.broadcast(book)
 
@@ -203,7 +214,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = 100, book_s
                 found["n"] += n.tolist()
         return pd.DataFrame({"lang": [language] * len(found["n"]), **found}).astype({"lang": object, "phrase": object})
 
-    packed = _windows(docs, book, spell, lots)
+    packed = _windows(docs, book, _sieve(common), lots)
     return packed.groupBy("lang", "length", "lot").applyInPandas(count, "lang string, phrase string, size int, n long")
 
 
