@@ -113,11 +113,11 @@ def test_weekly_weather_hand_case(spark):
 
 
 def test_nearest_with_many_identical_points(spark):
-    from vigila.operators.neighbours import grid_knn
+    from vigila.operators.neighbours import nearest_rows
     # Made-up points: 300 copies of one point plus a few others.
     refs = [(i, 0.0, 0.0) for i in range(300)] + [(1000 + i, float(i), 1.0) for i in range(5)]
     df = spark.createDataFrame(refs, "id long, x double, y double")
-    got = grid_knn(df, df, "id", "id", ["x", "y"], ["x", "y"], 3, exclude_self=True)
+    got = nearest_rows(df, df.withColumnRenamed("id", "near"), "id", "near", ["x", "y"], 3, exclude_self=True)
     rows = {(r[0], r[1]): r[2] for r in got.collect()}
     assert [rows[(0, k)] for k in (1, 2, 3)] == [1, 2, 3]
     assert [rows[(5, k)] for k in (1, 2, 3)] == [0, 1, 2]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, tables_dir
+from vigila.operators import boosting
 from vigila.operators import learning as L
 from vigila.plans import models as M
 
@@ -81,13 +82,45 @@ def test_planted_signal_is_learned(spark):
 
 
 def test_log_loss_of_a_class_absent_from_training(spark):
-    from pyspark.ml.linalg import Vectors
-
-    rows = [("Low Risk", Vectors.dense([1.0, -1.0])), ("High Risk", Vectors.dense([1.0, -1.0]))]
-    scored = spark.createDataFrame(rows, ["risk", "rawPrediction"])
+    rows = [("Low Risk", [0.75, 0.25]), ("High Risk", [0.75, 0.25])]
+    scored = spark.createDataFrame(rows, "risk string, shares array<double>")
     found = M.log_loss(scored, ["Low Risk", "Moderate Risk"]).first()
-    sure = 1 / (1 + math.exp(-2))
-    assert found.rows == 2 and found.log_loss == pytest.approx((-math.log(sure) - math.log(1e-15)) / 2)
+    assert found.rows == 2 and found.log_loss == pytest.approx((-math.log(0.75) - math.log(1e-15)) / 2)
+
+
+def test_trees_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    rnd = random.Random(3)
+    points = [[rnd.random() * 9, float(rnd.randint(0, 3)), 1.0] for _ in range(900)]
+    df = spark.createDataFrame([(p, 2 if p[0] > 7 else int(p[0] + p[1] > 5)) for p in points], "features array<double>, label int")
+    order = ["round", "class", "node"]
+    settings = boosting.Boosting(rounds=3, rate=0.5)
+    alone = boosting.fit_trees(df, 3, settings).sort_values(order, ignore_index=True)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STAGE", 2)
+    together = boosting.fit_trees(df, 3, settings).sort_values(order, ignore_index=True)
+    assert alone.equals(together)
+    scored = df.select("label", boosting.class_shares(F.col("features"), alone, 3).alias("shares")).collect()
+    assert sum(row.shares.index(max(row.shares)) == row.label for row in scored) > 850
+
+
+def test_model_queries_end_to_end(spark, tmp_path):
+    source, rounds = tables_dir("sf0.001"), 5
+    for name in ("case_records", "population", "weather_responses"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    tables = str(tmp_path)
+    counts = {r.model: r for r in M.refresh_models(spark, tables, rounds).collect()}
+    assert all(r.train_rows + r.validation_rows + r.test_rows == r.labelled_rows for r in counts.values())
+    for name, job in (("area", M.train_area_model), ("city", M.train_city_model)):
+        scored = job(spark, tables, rounds).collect()
+        assert len(scored) == counts[name].test_rows and {r.predicted_risk for r in scored} <= {"Low Risk", "Moderate Risk", "High Risk"}
+    losses = {r.model: r for r in M.validation_log_loss(spark, tables, rounds).collect()}
+    assert all(losses[n].rows == counts[n].validation_rows and 0 <= losses[n].log_loss < 3 for n in counts)
+    trip = M.model_round_trip(spark, tables, rounds).collect()
+    assert len(trip) == counts["area"].labelled_rows and all(r.before == r.after for r in trip)
+    areas = {r.area for r in trip}
+    ahead = M.forecast_area_risk(spark, tables, n=3, rounds=rounds).collect()
+    assert {(r.area, r.step) for r in ahead} == {(a, k) for a in areas for k in range(3)}
+    assert [r.step for r in M.forecast_city_risk(spark, tables, n=4, rounds=rounds).orderBy("step").collect()] == [0, 1, 2, 3]
 
 
 def test_changed_tables_have_their_own_models(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigila.functions.geo import fixed2, haversine_km
 from vigila.functions.text import to_double
-from vigila.operators.neighbours import grid_knn, unit_sphere
+from vigila.operators.neighbours import nearest_rows, unit_sphere
 
 
 def distinct_facilities(results: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` closest facilities of every point by haversine distance (ties by place_id).
 
     Neighbours are searched on 3-D unit vectors, where straight-line order
-    equals great-circle order, with the exact grid search.
+    equals great-circle order.
     """
     def vectors(df, id_col):
         x, y, z = unit_sphere("lat", "lon")
@@ -52,7 +52,7 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 5) -> DataFrame:
 
     q = vectors(points, "search_id")
     r = vectors(facilities, "place_id")
-    found = grid_knn(q, r, "search_id", "place_id", ["ux", "uy", "uz"], ["ux", "uy", "uz"], k)
+    found = nearest_rows(q, r, "search_id", "place_id", ["ux", "uy", "uz"], k)
     pairs = (found.join(q.select("search_id", F.col("lat").alias("qlat"), F.col("lon").alias("qlon")), "search_id")
                   .join(r.select("place_id", F.col("lat").alias("flat"), F.col("lon").alias("flon")), "place_id"))
     dist = haversine_km(F.col("qlat"), F.col("qlon"), F.col("flat"), F.col("flon"))

@@ -1,31 +1,29 @@
 """Risk classifiers: training, scoring, saving and forecasting.
 
-Both models are one-vs-rest boosted trees (Spark's GBTClassifier is binary)
-over unscaled numeric features.  A saved model is a ``PipelineModel``
-holding the area coder, the training-mean imputer, the feature assembler,
-the classifier and the label decoder, so loading it is all a forecast
-needs.  Saved models live in a registry folder; a new pair becomes current
-only when both are written.
+Both models are multiclass boosted trees over unscaled numeric features.  A
+saved model holds its trees, labels, area codes and training means, so
+loading it is all a forecast needs.  Models live in a registry folder that
+depends only on the rows they were trained on, so any session can use them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import math
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import (Imputer, IndexToString, SQLTransformer, StringIndexer, VectorAssembler)
-from pyspark.ml.functions import vector_to_array
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigila.functions import calendar
+from vigila.functions.ordering import with_positions
 from vigila.operators import features as FT
 from vigila.operators import learning as L
 from vigila.operators import rates as R
 from vigila.operators import weather as W
+from vigila.operators.boosting import Boosting, class_shares, fit_trees
+from vigila.operators.joins import sized_join
 from vigila.operators.weather import MEASURES
 from vigila.session import checkpointed, ensure_checkpoint_dir, work_dir
 from vigila.sources.tables import Tables
@@ -37,24 +35,7 @@ CITY_KEYS = ["year", "week"]
 CITY_FEATURES = ["year", "week", "population", *MEASURES]
 AREA_FEATURES = ["area_code", *CITY_FEATURES]
 
-# Learner settings: 300 boosting rounds, learning rate 0.05, depth 5, 80% row
-# and column sampling, seed 42.
-BOOSTING = dict(maxIter=300, stepSize=0.05, maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                seed=42)
-SEED = 42
-ROWS_PER_TRAINING_PARTITION = 250_000
-
-
-def _learner(rounds: int) -> OneVsRest:
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", checkpointInterval=10, cacheNodeIds=False,
-                        **{**BOOSTING, "maxIter": rounds})
-    return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=3)
-
-
-def label_indexer(df: DataFrame) -> "StringIndexer":
-    """Labels coded 0, 1, 2... in ascending text order; an unseen label is an error."""
-    return StringIndexer(inputCol="risk", outputCol="label", stringOrderType="alphabetAsc",
-                         handleInvalid="error").fit(df)
+ROUNDS, SEED = 300, 42
 
 
 ENCODE_LABELS_SQL = LABELLED_RATES_SQL + """
@@ -77,8 +58,17 @@ def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer code of every risk label of the area-week rates, in sorted text order."""
     t = Tables(spark, tables_dir)
     labels = R.classified_rates(t.case_records, t.population).select("risk").distinct()
-    model = label_indexer(labels)
-    return model.transform(labels).select("risk", F.col("label").cast("int").alias("code"))
+    names = label_names(labels)
+    return labels.select("risk", _label_code(names).alias("code"))
+
+
+def label_names(df: DataFrame) -> list[str]:
+    """The distinct risk labels in text order; a label's place is its code."""
+    return sorted(row.risk for row in df.select("risk").distinct().where("risk is not null").collect())
+
+
+def _label_code(names: list[str]):
+    return (F.array_position(F.array(*map(F.lit, names)), F.col("risk")) - 1).cast("int")
 
 
 # -- training data ---------------------------------------------------------
@@ -120,99 +110,112 @@ def smote_oversample(spark: SparkSession, tables_dir: str, k: int = 5, seed: int
 
 # -- fitting ----------------------------------------------------------------
 
-def _fit(train: DataFrame, features: list[str], k: int, smote_guard: bool, rounds: int,
-         area_indexer=None) -> PipelineModel:
-    """Fit imputer, SMOTE (training only) and the learner; return the scoring pipeline.
-
-    The pipeline codes areas (when given an area coder), casts features to
-    double, fills nulls with training means, assembles the vector, scores and
-    decodes the label.  SMOTE runs only on the training rows between the
-    imputer and the learner.
-    """
-    labels = label_indexer(train)
-    stages = []
-    if area_indexer is not None:
-        stages.append(area_indexer)
-        stages.append(SQLTransformer(statement="SELECT *, CAST(area_index AS DOUBLE) + 0.0 AS area_code "
-                                               "FROM __THIS__"))
-    casts = ", ".join(f"CAST({f} AS DOUBLE) AS {f}_d" for f in features)
-    stages.append(SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__"))
-    prepared = PipelineModel(stages=stages).transform(train)
-    filled_cols = [f"{f}_in" for f in features]
-    imputer = Imputer(inputCols=[f"{f}_d" for f in features], outputCols=filled_cols, strategy="mean").fit(prepared)
-    filled = imputer.transform(prepared)
+@dataclass
+class RiskModel:
+    """A trained classifier with everything that scoring needs."""
+
+    features: list[str]
+    labels: list[str]
+    means: dict[str, float]
+    trees: pd.DataFrame
+    areas: DataFrame | None = None    # area, area_code
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``shares``, the probability of each label, and ``predicted_risk``.
+
+        Missing measures count as their training means.  Rows of areas that training didn't see are left out.
+        """
+        coded = sized_join(df, self.areas, "area", "inner") if self.areas is not None else df
+        inputs = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(self.means[f])) for f in self.features])
+        scored = coded.withColumn("shares", class_shares(inputs, self.trees, len(self.labels)))
+        best = F.array_position("shares", F.array_max("shares")).cast("int")
+        return scored.withColumn("predicted_risk", F.element_at(F.array(*map(F.lit, self.labels)), best)).drop("area_code")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder, in place of an earlier one."""
+        spark.createDataFrame(self.trees).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+        about = [(self.features, self.labels, self.means, self.areas is not None)]
+        schema = "features array<string>, labels array<string>, means map<string,double>, has_areas boolean"
+        spark.createDataFrame(about, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/about")
+        if self.areas is not None:
+            self.areas.write.mode("overwrite").parquet(f"{path}/areas")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RiskModel":
+        about = spark.read.parquet(f"{path}/about").first()
+        areas = spark.read.parquet(f"{path}/areas") if about.has_areas else None
+        return cls(about.features, about.labels, about.means, spark.read.parquet(f"{path}/trees").toPandas(), areas)
+
+
+def _fit(train: DataFrame, features: list[str], k: int, smote_guard: bool, rounds: int, areas: DataFrame | None = None) -> RiskModel:
+    """Fit the trees on training rows, oversampled unless the guard finds a class too small for ``k`` neighbours."""
+    coded = sized_join(train, areas, "area", "inner") if areas is not None else train
+    key = F.struct(*[c for c in AREA_KEYS if c in train.columns]).alias("_id")
+    rows = coded.select(key, "risk", *[F.col(f).cast("double") for f in features])
+    means = L.fill_means(rows, features)
+    filled = checkpointed(_filled(rows, means))
     counts = L.class_counts(filled, "risk")
-    oversample = not smote_guard or (len(counts) > 1 and min(counts.values()) >= k + 1)
-    if oversample:
-        key = F.struct(*[c for c in ("area", "year", "week") if c in filled.columns])
-        grown = L.smote(filled.withColumn("_id", key), filled_cols, "risk", k, SEED)
-    else:
-        grown = filled.select("risk", *filled_cols)
-    assembler = VectorAssembler(inputCols=filled_cols, outputCol="features", handleInvalid="keep")
-    # Boosting runs one job per tree level, so partitions are sized to about 250k rows each.
-    grown_rows = max(counts.values()) * len(counts) if oversample else sum(counts.values())
-    parts = max(2, math.ceil(grown_rows / ROWS_PER_TRAINING_PARTITION))
-    fit_rows = checkpointed(labels.transform(assembler.transform(grown)).select("features", "label")
-                            .repartition(parts))
-    classifier = _learner(rounds).fit(fit_rows)
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_risk", labels=labels.labels)
-    return PipelineModel(stages=stages + [imputer, assembler, classifier, decoder])
-
-
-def fit_area_model(features_df: DataFrame, rounds: int = BOOSTING["maxIter"], seed: int = SEED):
+    if not smote_guard or (len(counts) > 1 and min(counts.values()) >= k + 1):
+        filled = L.smote(filled, features, "risk", k, SEED)
+    labels = sorted(counts)
+    rows = checkpointed(filled.select(F.array(*features).alias("features"), _label_code(labels).alias("label")))
+    return RiskModel(features, labels, means, fit_trees(rows, len(labels), Boosting(rounds=rounds, seed=SEED)), areas)
+
+
+def fit_area_model(features_df: DataFrame, rounds: int = ROUNDS, seed: int = SEED) -> tuple[RiskModel, DataFrame]:
     """Split the area rows, fit the area model on the oversampled train split; (model, split rows)."""
     rows = checkpointed(L.split_rows(features_df, "risk", AREA_KEYS, seed))
-    area_indexer = StringIndexer(inputCol="area", outputCol="area_index", stringOrderType="alphabetAsc",
-                                 handleInvalid="skip").fit(rows)
-    train = rows.where(F.col("split") == "train")
-    model = _fit(train, AREA_FEATURES, k=5, smote_guard=False, rounds=rounds, area_indexer=area_indexer)
-    return model, rows
+    areas = with_positions(rows.select("area").where("area is not null").distinct(), [F.col("area")])
+    areas = checkpointed(areas.select("area", (F.col("position") - 1).alias("area_code")))
+    return _fit(rows.where(F.col("split") == "train"), AREA_FEATURES, 5, False, rounds, areas), rows
 
 
-def fit_city_model(city: DataFrame, rounds: int = BOOSTING["maxIter"], seed: int = SEED):
+def fit_city_model(city: DataFrame, rounds: int = ROUNDS, seed: int = SEED) -> tuple[RiskModel, DataFrame]:
     rows = checkpointed(L.split_rows(city, "risk", CITY_KEYS, seed, guarded=True))
-    train = rows.where(F.col("split") == "train")
-    model = _fit(train, CITY_FEATURES, k=3, smote_guard=True, rounds=rounds)
-    return model, rows
+    return _fit(rows.where(F.col("split") == "train"), CITY_FEATURES, 3, True, rounds), rows
+
+
+FIT = {"area": fit_area_model, "city": fit_city_model}
 
 
 # -- the model registry --------------------------------------------------------
 
 class ModelRegistry:
-    """Saved model pairs under ``root/v<N>/{area,city}``; ``root/_current/version=<N>`` marks a complete pair."""
+    """Saved models under ``root/v<N>/<name>``.
+
+    ``root/_current/version=<N>`` lists the models of a version and is written last, so models that
+    are published together become current together, and only when all are saved.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def current(self) -> int:
+    def _versions(self) -> dict[str, int]:
         try:
-            rows = self.spark.read.schema("n int, version int").json(f"{self.root}/_current") \
-                .agg(F.max("version")).collect()
+            rows = self.spark.read.schema("name string, version int").json(f"{self.root}/_current").groupBy("name").agg(
+                F.max("version").alias("version")).collect()
         except Exception as err:  # nothing published yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0
+                return {}
             raise
-        return rows[0][0] or 0
+        return {row["name"]: row["version"] for row in rows}
 
-    def path(self, name: str, version: int | None = None) -> str:
-        v = self.current() if version is None else version
-        return f"{self.root}/v{v}/{name}"
+    def has(self, name: str) -> bool:
+        return name in self._versions()
 
-    def publish(self, models: dict[str, PipelineModel]) -> int:
-        v = self.current() + 1
+    def publish(self, models: dict[str, RiskModel]) -> None:
+        version = max(self._versions().values(), default=0) + 1
         for name, model in models.items():
-            model.write().overwrite().save(self.path(name, v))
-        self.spark.createDataFrame([(v,)], "n int").coalesce(1).write.json(f"{self.root}/_current/version={v}")
-        return v
+            model.save(self.spark, f"{self.root}/v{version}/{name}")
+        names = self.spark.createDataFrame([(name,) for name in models], "name string")
+        names.coalesce(1).write.json(f"{self.root}/_current/version={version}")
 
-    def load(self, name: str) -> PipelineModel:
-        if self.current() == 0:
-            raise FileNotFoundError(f"no saved models under {self.root}")
-        return PipelineModel.load(self.path(name))
+    def load(self, name: str) -> RiskModel:
+        return RiskModel.load(self.spark, f"{self.root}/v{self._versions()[name]}/{name}")
 
 
 def registry_for(spark: SparkSession, tables_dir: str) -> ModelRegistry:
-    """The session's registry for models trained on the rows that ``tables_dir`` holds now.
+    """The registry of models trained on the rows that ``tables_dir`` holds now.
 
     Changed tables have another registry, so no model is reused for rows it was not trained on.
     """
@@ -220,16 +223,32 @@ def registry_for(spark: SparkSession, tables_dir: str) -> ModelRegistry:
     t = Tables(spark, tables_dir)
     content = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
                for df in (t.case_records, t.population, t.weather_responses)]
-    digest = hashlib.sha1(f"{spark.sparkContext.applicationId} {tables_dir} {content}".encode()).hexdigest()[:16]
+    digest = hashlib.sha1(f"{content}".encode()).hexdigest()[:16]
     return ModelRegistry(spark, f"{base}/vigila/models/{digest}")
 
 
-def refresh(spark: SparkSession, tables_dir: str, registry: ModelRegistry,
-            rounds: int = BOOSTING["maxIter"]) -> DataFrame:
+def _labelled_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return checkpointed(area_rows(spark, tables_dir) if name == "area" else city_rows(spark, tables_dir))
+
+
+def _train(spark: SparkSession, tables_dir: str, name: str, rounds: int) -> tuple[RiskModel, DataFrame]:
+    """Fit one model, publish it, and return it with its split rows."""
+    model, rows = FIT[name](_labelled_rows(spark, tables_dir, name), rounds)
+    registry_for(spark, tables_dir).publish({name: model})
+    return model, rows
+
+
+def _saved(spark: SparkSession, tables_dir: str, name: str, rounds: int) -> RiskModel:
+    """The saved model for the tables as they are; trained first if there is none."""
+    registry = registry_for(spark, tables_dir)
+    return registry.load(name) if registry.has(name) else _train(spark, tables_dir, name, rounds)[0]
+
+
+def refresh(spark: SparkSession, tables_dir: str, registry: ModelRegistry, rounds: int = ROUNDS) -> DataFrame:
     """Retrain both models from the current tables and publish them together.
 
-    The feature table is computed once and checkpointed; the previous pair
-    stays current if either fit fails.
+    The feature table is computed once and checkpointed; the previous models
+    stay current if either fit fails.
     """
     features_df = checkpointed(area_rows(spark, tables_dir))
     area_model, area_split = fit_area_model(features_df, rounds)
@@ -248,93 +267,64 @@ def refresh(spark: SparkSession, tables_dir: str, registry: ModelRegistry,
     return summary("area", area_split).unionByName(summary("city", city_split))
 
 
-def _ensure_models(spark: SparkSession, tables_dir: str) -> ModelRegistry:
-    registry = registry_for(spark, tables_dir)
-    if registry.current() == 0:
-        refresh(spark, tables_dir, registry)
-    return registry
-
-
-def refresh_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_models(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Retrain and save both risk models; row counts of each model's labels and splits."""
-    return refresh(spark, tables_dir, registry_for(spark, tables_dir))
+    return refresh(spark, tables_dir, registry_for(spark, tables_dir), rounds)
 
 
 # -- scoring -----------------------------------------------------------------
 
-def _split_rows(spark, tables_dir, name):
-    features_df = area_rows(spark, tables_dir)
-    if name == "area":
-        return L.split_rows(features_df, "risk", AREA_KEYS, SEED)
-    return L.split_rows(FT.classify_city(FT.citywide_weekly(features_df)), "risk", CITY_KEYS, SEED, guarded=True)
-
-
-def train_area_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out test area-weeks with true and predicted risk from the saved area model."""
-    model = _ensure_models(spark, tables_dir).load("area")
-    test = _split_rows(spark, tables_dir, "area").where(F.col("split") == "test")
-    return model.transform(test).select(*AREA_KEYS, "risk", "predicted_risk")
-
-
-def train_city_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out test city weeks with true and predicted risk from the saved city model."""
-    model = _ensure_models(spark, tables_dir).load("city")
-    test = _split_rows(spark, tables_dir, "city").where(F.col("split") == "test")
-    return model.transform(test).select(*CITY_KEYS, "risk", "predicted_risk")
+def train_area_model(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Train and save the area model; the held-out test area-weeks with true and predicted risk."""
+    model, rows = _train(spark, tables_dir, "area", rounds)
+    return model.transform(rows.where("split = 'test'")).select(*AREA_KEYS, "risk", "predicted_risk")
 
 
-def class_probabilities(scored: DataFrame) -> DataFrame:
-    """Per-class probabilities from one-vs-rest margins: each binary model's logistic probability,
-    normalised to sum to 1."""
-    margins = vector_to_array("rawPrediction")
-    probs = F.transform(margins, lambda m: 1 / (1 + F.exp(-2 * m)))
-    total = F.aggregate(probs, F.lit(0.0), lambda a, p: a + p)
-    return scored.withColumn("_probs", F.transform(probs, lambda p: p / total))
+def train_city_model(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Train and save the city model; the held-out test weeks with true and predicted risk."""
+    model, rows = _train(spark, tables_dir, "city", rounds)
+    return model.transform(rows.where("split = 'test'")).select(*CITY_KEYS, "risk", "predicted_risk")
 
 
 def log_loss(scored: DataFrame, labels: list[str]) -> DataFrame:
     """Mean of -ln(p_true) with p clipped to [1e-15, 1]; one row: rows, log_loss."""
-    code = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("risk")).cast("int")
-    known = F.coalesce(F.get("_probs", code - 1), F.lit(0.0))  # a class absent from training has no code
+    known = F.coalesce(F.get("shares", _label_code(labels)), F.lit(0.0))  # a class absent from training has no share
     p = F.least(F.lit(1.0), F.greatest(F.lit(1e-15), known))
-    return class_probabilities(scored).agg(F.count(F.lit(1)).alias("rows"), F.avg(-F.log(p)).alias("log_loss"))
+    return scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(-F.log(p)).alias("log_loss"))
 
 
-def validation_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Multiclass log loss of the area and city models on their validation rows."""
-    registry = _ensure_models(spark, tables_dir)
-    out = None
-    for name in ("area", "city"):
-        model = registry.load(name)
-        labels = model.stages[-1].getLabels()
-        valid = _split_rows(spark, tables_dir, name).where(F.col("split") == "validation")
-        part = log_loss(model.transform(valid), labels).select(F.lit(name).alias("model"), "rows", "log_loss")
-        out = part if out is None else out.unionByName(part)
-    return out
+def validation_log_loss(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Multiclass log loss of the saved area and city models on their validation rows."""
+    parts = []
+    for name, keys in (("area", AREA_KEYS), ("city", CITY_KEYS)):
+        model = _saved(spark, tables_dir, name, rounds)
+        rows = L.split_rows(_labelled_rows(spark, tables_dir, name), "risk", keys, SEED, guarded=name == "city")
+        scored = log_loss(model.transform(rows.where("split = 'validation'")), model.labels)
+        parts.append(scored.select(F.lit(name).alias("model"), "rows", "log_loss"))
+    return parts[0].unionByName(parts[1])
 
 
-def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the area model twice over one place, load it back, and score every feature row with both."""
-    model = _ensure_models(spark, tables_dir).load("area")
+def model_round_trip(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Train the area model, save it twice over one place, and score every feature row before and after loading it."""
+    rows = _labelled_rows(spark, tables_dir, "area")
+    model, _ = fit_area_model(rows, rounds)
     place = f"{work_dir(spark, 'round-trip')}/area"
-    model.write().overwrite().save(place)
-    model.write().overwrite().save(place)
-    loaded = PipelineModel.load(place)
-    rows = checkpointed(area_rows(spark, tables_dir))
+    model.save(spark, place)
+    model.save(spark, place)
     before = model.transform(rows).select(*AREA_KEYS, F.col("predicted_risk").alias("before"))
-    after = loaded.transform(rows).select(*AREA_KEYS, F.col("predicted_risk").alias("after"))
+    after = RiskModel.load(spark, place).transform(rows).select(*AREA_KEYS, F.col("predicted_risk").alias("after"))
     return before.join(after, AREA_KEYS)
 
 
 # -- forecasting ---------------------------------------------------------------
 
 def forecast_area_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n: int = 10,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, rounds: int = ROUNDS) -> DataFrame:
     """Each area's predicted risk for the next n weeks from the saved area model; written as a table."""
     t = Tables(spark, tables_dir)
     grid = FT.future_grid(FT.latest_population(t.population), as_of, n)
     rows = FT.future_features(grid, W.climatology(W.weekly_weather(t.weather_responses)))
-    model = _ensure_models(spark, tables_dir).load("area")
+    model = _saved(spark, tables_dir, "area", rounds)
     scored = model.transform(rows).select(
         "area", "step", calendar.week_label(calendar.iso_monday("year", "week")).alias("week_range"),
         "predicted_risk")
@@ -344,7 +334,7 @@ def forecast_area_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 
 def forecast_city_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n: int = 10,
-                       basis: str = "latest") -> DataFrame:
+                       basis: str = "latest", rounds: int = ROUNDS) -> DataFrame:
     """City-wide predicted risk for the next n weeks from the saved city model.
 
     ``basis`` 'latest' feeds the sum of each area's latest population;
@@ -356,7 +346,7 @@ def forecast_city_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     one = pop.select(F.lit("city").alias("area"), F.col(col).alias("population"))
     grid = FT.future_grid(one, as_of, n)
     rows = FT.future_features(grid, W.climatology(W.weekly_weather(t.weather_responses)))
-    model = _ensure_models(spark, tables_dir).load("city")
+    model = _saved(spark, tables_dir, "city", rounds)
     return model.transform(rows).select(
         "step", calendar.week_label(calendar.iso_monday("year", "week")).alias("week_range"), "predicted_risk")
 
