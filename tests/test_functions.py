@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,26 @@ def test_nearest_with_many_identical_points(spark):
     assert len(rows) == 305 * 3
 
 
+def test_neighbours_equal_brute_force_in_even_work(spark, monkeypatch):
+    from vigila.operators import neighbours as N
+
+    rng = np.random.default_rng(4)
+    # Dense clusters of whole-number points (many ties and copies), stretched axes, and one point far away.
+    points = np.concatenate([rng.integers(0, 12, (1500, 3)) * [1, 100, 0.01] + 5000, rng.normal(0, 1, (1500, 3)), [[1e7, 1e7, 1e7]]])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, x double, y double, z double")
+    monkeypatch.setattr(N, "QUERIES_PER_LOT", 40)
+    searched = []
+    visit = N._visit
+    monkeypatch.setattr(N, "_visit", lambda queries, *rest: searched.append(queries.count()) or visit(queries, *rest))
+    found = N.nearest_rows(df, df.withColumnRenamed("id", "near"), "id", "near", ["x", "y", "z"], 4, exclude_self=True)
+    got = {(r["id"], r["rank"]): r.near for r in found.collect()}
+    for i, p in enumerate(points):
+        distance = sum((points[:, a] - p[a]) ** 2 for a in range(3))
+        distance[i] = np.inf
+        assert [got[i, k] for k in (1, 2, 3, 4)] == np.lexsort((np.arange(len(points)), distance))[:4].tolist()
+    assert sum(searched) < 12 * len(points)  # cells searched, out of 24 to 32 for every point
+
+
 def test_capitalize_keeps_combining_marks_in_words(spark):
     # "josé" written with a separate combining accent.
     df = spark.createDataFrame([("jose\u0301-luis",)], "n string")
