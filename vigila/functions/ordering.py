@@ -9,7 +9,7 @@ adds each partition's starting offset to its local row index.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigila.session import checkpointed
@@ -49,3 +49,20 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
                           (F.shiftright("_mid", _LOCAL_BITS) + 1).cast("int"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return tagged.withColumn(name, offset + local + 1).drop("_mid")
+
+
+def with_totals_before(df: DataFrame, order: list[Column], value: str, name: str = "before") -> DataFrame:
+    """Add the sum of ``value`` over all rows that come earlier in ``order``, which must be a total order.
+
+    Only one sum per partition reaches the driver process.
+    """
+    laid_out = checkpointed(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    tagged = laid_out.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
+    sums = {row["_pid"]: row["_n"] for row in tagged.groupBy("_pid").agg(F.sum(value).alias("_n")).collect()}
+    starts, running = [], 0
+    for pid in range(max(sums, default=-1) + 1):
+        starts.append(running)
+        running += sums.get(pid, 0)
+    start = F.element_at(F.array(*[F.lit(n).cast("bigint") for n in starts or [0]]), (F.col("_pid") + 1).cast("int"))
+    inside = F.sum(value).over(Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
+    return tagged.withColumn(name, start + inside).drop("_mid", "_pid")
