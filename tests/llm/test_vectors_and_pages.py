@@ -32,6 +32,19 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 20))
 
 
+def test_large_vectors_keep_all_neighbours_and_the_order_of_ties(spark):
+    x = 1000 * np.random.default_rng(9).standard_normal((2000, 16))
+    x[100:300:2] = x[100]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()
+    assert len(found) == 20 * 20
+    for q in range(0, 2000, 100):
+        scores = np.einsum("ij,ij->i", np.broadcast_to(x[q], x.shape), x)
+        scores[q] = -np.inf
+        got = [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])]
+        assert got == np.lexsort((np.arange(2000), -scores))[:20].tolist()
+
+
 def test_vectors_meet_those_of_their_own_length(spark):
     rows = [(i, [1.0, float(i)]) for i in range(1, 9)] + [(20, [1.0, 1.0, 1.0]), (21, [1.0, 2.0, 3.0])]
     found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(1, 20), 3).collect()

@@ -65,14 +65,15 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     x, q = np.stack(rows["vector"].to_list()), np.stack(queries["asked"].to_list())
     ids, own, floor = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy(), queries["floor"].to_numpy()
     centre = x.mean(axis=0)
+    slack = 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()  # more than rounding can add to a product
     reach = q @ centre + np.linalg.norm(q, axis=1) * np.linalg.norm(x - centre, axis=1).max()
     out = []
-    for at in np.array_split(np.flatnonzero(reach >= floor - 1e-9), len(q) // 256 + 1):
+    for at in np.array_split(np.flatnonzero(reach >= floor - slack), len(q) // 256 + 1):
         scores = q[at] @ x.T
         scores[own[at][:, None] == ids[None, :]] = -np.inf
         if len(ids) > k:
             floor[at] = np.maximum(floor[at], np.partition(scores, -k, axis=1)[:, -k])
-        one, two = np.nonzero((scores >= floor[at][:, None] - 1e-9) & (scores > -np.inf))
+        one, two = np.nonzero((scores >= (floor - slack)[at][:, None]) & (scores > -np.inf))
         exact = np.einsum("ij,ij->i", q[at][one], x[two])
         found = pd.DataFrame({"query_id": own[at][one], "vec_id": ids[two], "score": exact})
         out.append(found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k))
