@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -106,6 +107,30 @@ def test_licenses(docs, no_docs):
     assert find_licenses(no_docs).count() == 0
 
 
+def test_licence_texts_are_known_without_their_names(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+           "(the \"Software\"), to deal in the Software without restriction")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"
+    bsd = "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    share = "If you remix, transform, or build upon the material, you must distribute your contributions under the same license as the original."
+    shuffled = " ".join(sorted(isc.split()))
+    texts = {1: mit, 2: "x y z " * 500 + isc + " and more", 3: bsd, 4: share, 5: mit + "\n" + bsd, 6: shuffled, 7: mit.replace("person", "body"),
+             8: "any person obtaining a copy free of charge of this software", 9: None, 10: "Permission " * 3000}
+    found = {r.doc_id: r.labels for r in find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == {1: ["mit"], 2: ["isc"], 3: ["bsd"], 4: ["cc-by-sa"], 5: ["bsd", "mit"], 6: [], 7: [], 8: [], 9: [], 10: []}
+
+
+def test_notice_places_equal_brute_force(spark):
+    rng = random.Random(8)
+    parts = ["Under", "the", "MIT", "license", "Apache", "Version", "2", "CC", "by", "nc", "under the mit license", "x"]
+    texts = {i: "".join(rng.choice(parts) + rng.choice([" ", ", ", "-", "\n"]) for _ in range(rng.randint(0, 60))) for i in range(300)}
+    for row in find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        words, want = plain(texts[row.doc_id]), []
+        for phrase in ("under the mit license", "apache license version 2", "cc by nc"):
+            want += [k for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        assert sorted(row.places) == sorted(want)
+
+
 def test_languages_are_learnt_and_held_out(spark, no_docs):
     ends = {"aa": "o", "bb": "ung"}
     rows = [(i, " ".join(w + ends[lang] for w in prose(i, 40)), lang) for i in range(120) for lang in [("aa", "bb")[i % 2]]]
