@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from vigila.llm import vector_search
 from vigila.llm.page_text import extract_pages
 from vigila.llm.vector_search import AXES, hilbert_keys, nearest_vectors
 
@@ -32,14 +33,19 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 20))
 
 
-def test_large_vectors_keep_all_neighbours_and_the_order_of_ties(spark):
+def test_large_vectors_in_many_blocks_keep_all_neighbours_and_the_order_of_ties(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 256)
     x = 1000 * np.random.default_rng(9).standard_normal((2000, 16))
     x[100:300:2] = x[100]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
-    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # or so few rows would all meet in one task
+    try:
+        found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(found) == 20 * 20
     for q in range(0, 2000, 100):
-        scores = np.einsum("ij,ij->i", np.broadcast_to(x[q], x.shape), x)
+        scores = sum(x[q, a] * x[:, a] for a in range(16))
         scores[q] = -np.inf
         got = [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r["rank"])]
         assert got == np.lexsort((np.arange(2000), -scores))[:20].tolist()

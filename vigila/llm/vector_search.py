@@ -74,13 +74,16 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
         if len(ids) > k:
             floor[at] = np.maximum(floor[at], np.partition(scores, -k, axis=1)[:, -k])
         one, two = np.nonzero((scores >= (floor - slack)[at][:, None]) & (scores > -np.inf))
-        exact = np.einsum("ij,ij->i", q[at][one], x[two])
+        exact = np.zeros(len(one))
+        for a in range(x.shape[1]):  # one order of addition everywhere, so equal vectors always score the same
+            exact += q[at, a][one] * x[two, a]
         found = pd.DataFrame({"query_id": own[at][one], "vec_id": ids[two], "score": exact})
         out.append(found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k))
     return pd.concat(out)
 
 
 def _visit(queries: DataFrame, rows: DataFrame, keys: list[str], k: int) -> DataFrame:
+    # Keys must have the same types on both sides, or equal ones are sent to different tasks.
     compare = lambda q, r: _best(q, r, k)
     queries = queries.select(*[F.col(name).alias(name) for name in queries.columns])  # both sides stem from the same rows
     return queries.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
@@ -89,7 +92,8 @@ def _visit(queries: DataFrame, rows: DataFrame, keys: list[str], k: int) -> Data
 def _top(found: DataFrame, k: int) -> DataFrame:
     """The k best rows of each query as one sorted array; every block already sent k at most."""
     by_rank = F.struct((-F.col("score")).alias("down"), "vec_id", "score")
-    return found.distinct().groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(by_rank)), 1, k).alias("best"))
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return once.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(by_rank)), 1, k).alias("best"))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -124,7 +128,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     spans = F.broadcast(blocks.groupBy("length").agg(F.min("block").alias("first"), F.max("block").alias("last")))
     asking = (kept.where("is_query").select(F.col("vec_id").alias("query_id"), "vector", "length").join(floors, "query_id", "left").join(spans, "length")
                   .select("query_id", F.col("vector").alias("asked"), "length", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"),
-                          F.pmod(F.xxhash64("query_id"), F.lit(packs)).alias("pack"), F.explode(F.sequence("first", "last")).alias("block")))
+                          F.pmod(F.xxhash64("query_id"), F.lit(packs)).cast("int").alias("pack"), F.explode(F.sequence("first", "last")).alias("block")))
     rows = blocks.select("vec_id", "vector", "length", "block", F.explode(F.sequence(F.lit(0), F.lit(packs - 1))).alias("pack"))
     return (_top(_visit(asking, rows, ["length", "pack", "block"], k), k)
             .select("query_id", F.posexplode("best").alias("at", "one"))
