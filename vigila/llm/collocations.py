@@ -112,6 +112,16 @@ def _routed(windows: np.ndarray, routing: np.ndarray, leading: int, lots: int) -
         yield int(lot[low]), windows[low:high], counts[low:high]
 
 
+def _squeezed(codes: np.ndarray) -> bytes:
+    """16-bit codes, compressed with their low bytes first and then their high bytes, which vary little."""
+    return zlib.compress(codes.view(np.uint8).reshape(-1, 2).T.tobytes(), 1)
+
+
+def _unsqueezed(packed: bytes, length: int) -> np.ndarray:
+    """The codes again, one row for each word of the windows."""
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(2, -1).T.copy().view("<u2").reshape(length, -1)
+
+
 def _windows(docs: DataFrame, book: list[str], sieve: bytes, lots: int) -> DataFrame:
     """Where each word starts a phrase, the words from there: packed by language, length and lot.
 
@@ -135,7 +145,7 @@ def _windows(docs: DataFrame, book: list[str], sieve: bytes, lots: int) -> DataF
                     for lot, own, counts in _routed(windows[windows[:, leading - 1] >= 0, :length], routing, leading, lots):
                         flat = own.T.reshape(-1)
                         coded = np.where(flat < 0, END, np.minimum(flat, SPELLED)).astype("<u2")
-                        rows.append((language, length, lot, coded.tobytes(), counts.astype("<u4").tobytes(),
+                        rows.append((language, length, lot, _squeezed(coded), counts.astype("<u4").tobytes(),
                                      [codes.spelled[i - SPELLED - 1] for i in flat[flat > SPELLED].tolist()]))
                 columns = zip(*rows) if rows else [[]] * 6
                 kinds = [pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.binary())]
@@ -193,12 +203,12 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = 100, book_s
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         language, length, _ = key
-        codes = np.concatenate([np.frombuffer(c, "<u2").reshape(length, -1) for c in rows["codes"]], axis=1).T.astype(np.int32)
+        packed = [_unsqueezed(c, length) for c in rows["codes"]]
+        codes = np.concatenate(packed, axis=1).T.astype(np.int32)
         names = [w for own in rows["spelled"] for w in own]
         numbers, spelled = pd.factorize(np.array(names, dtype=object)) if names else ([], [])
-        sizes = [np.frombuffer(c, "<u2").reshape(length, -1) == SPELLED for c in rows["codes"]]
         at, first = 0, 0
-        for mask in sizes:  # spelled words are listed word position by word position within each row
+        for mask in (own == SPELLED for own in packed):  # spelled words are listed word position by word position within each row
             inside = np.zeros(mask.shape, dtype=np.int32)
             inside[mask] = np.asarray(numbers[at:at + int(mask.sum())], dtype=np.int32) + SPELLED
             block = codes[first:first + mask.shape[1]]
