@@ -82,15 +82,16 @@ def test_delete_rewrites_only_the_slice(spark):
     assert store.read("population").count() == counts["population"][1]
 
 
-def test_older_versions_stay_readable(spark):
+def test_rows_of_a_replaced_year_are_the_new_ones(spark):
     from vigila import schemas
     from vigila.sources.store import TableStore
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"), {"weather": schemas.WEATHER})
     row = (2024, 1, "January", 1.0, 2.0, 3.0, 4.0, 5.0)
-    v1 = store.publish(appends={"weather": spark.createDataFrame([row], schemas.WEATHER)})
-    v2 = store.publish(replace_years={"weather": ([2024], spark.createDataFrame([(2024, 2, *row[2:])], schemas.WEATHER))})
-    assert (v1, v2) == (1, 2)
-    assert [r.week for r in store.read("weather", version=1).collect()] == [1]
+    store.publish(appends={"weather": spark.createDataFrame([row], schemas.WEATHER)})
+    reader = TableStore(spark, store.root, {"weather": schemas.WEATHER})
+    earlier = reader.read("weather")
+    store.publish(replace_years={"weather": ([2024], spark.createDataFrame([(2024, 2, *row[2:])], schemas.WEATHER))})
+    assert [r.week for r in earlier.collect()] == [1]
     assert [r.week for r in store.read("weather").collect()] == [2]
-    fresh = TableStore(spark, store.root, {"weather": schemas.WEATHER})
-    assert fresh.version() == 2
+    reader.refresh()
+    assert [r.week for r in reader.read("weather").collect()] == [2]

@@ -42,16 +42,43 @@ def test_profiles_are_imported_once(spark):
     assert accounts.import_profiles(spark, tables_dir("sf0.001"), store_root=root).count() == 0
 
 
-def test_publish_after_a_commit_that_died(spark):
+def test_publish_after_a_job_that_died(spark):
     root = tempfile.mkdtemp()
     rows = spark.createDataFrame([(1,)], "id long")
     schema = {"t": rows.schema}
-    TableStore.open(spark, root, schema, {"t": rows})
-    os.makedirs(f"{root}/_manifest/version=2")
+    TableStore.open(spark, root, schema, derived={"t": lambda: rows})
+    rows.write.parquet(f"{root}/tables/t/unfinished/part_year=-1")
+    os.makedirs(f"{root}/jobs/_temporary/0")
     TableStore(spark, root, schema).publish(appends={"t": rows})
     assert TableStore(spark, root, schema).read("t").count() == 2
 
 
+def test_replaced_years_hide_only_their_own_rows(spark):
+    place = f"{tempfile.mkdtemp()}/given"
+    given = spark.createDataFrame([(2024, "a"), (2025, "b"), (None, "c")], "year int, v string")
+    given.write.parquet(place)
+    store = TableStore.open(spark, tempfile.mkdtemp(), {"t": given.schema}, given={"t": place})
+    found = lambda: sorted(r.v for r in TableStore(spark, store.root, store.schemas).read("t").collect())
+    store.publish(appends={"t": spark.createDataFrame([(2025, "d"), (None, "e")], given.schema)})
+    assert found() == ["a", "b", "c", "d", "e"]
+    store.publish(replace_years={"t": ([2025], given.where("false"))})
+    assert found() == ["a", "c", "e"]
+    store.publish(replace_years={"t": ([None], spark.createDataFrame([(None, "f")], given.schema))})
+    assert found() == ["a", "f"]
+    store.publish(replace={"t": given.where("year = 2025")})
+    assert found() == ["b"]
+
+
+def test_legacy_rates_may_be_loaded_first(spark):
+    source = tables_dir("sf0.001")
+    first, second = tempfile.mkdtemp(), tempfile.mkdtemp()
+    legacy = ingest.bulk_load_legacy_rates(spark, source, store_root=first).count()
+    ingest.ingest_uploads(spark, source, store_root=first)
+    ingest.ingest_uploads(spark, source, store_root=second)
+    rates = [ingest.open_store(spark, root).read("area_rates").count() for root in (first, second)]
+    assert legacy > 0 and rates[0] == rates[1] + legacy
+
+
 def test_a_file_with_too_large_a_total_is_the_only_one_refused(spark):
     # Made-up uploads for the test.
     big = "Gender,Age_Group,Cases\n" + "Male,0 to 10,9223372036854775807\n" * 2

@@ -65,7 +65,7 @@ def import_profiles(spark: SparkSession, tables_dir: str, store_root: str | None
     t = Tables(spark, tables_dir)
     root = store_root or work_dir(spark, "accounts")
     store = TableStore.open(spark, root, {"profiles": schemas.PROFILES},
-                              adopt={"profiles": table_path(tables_dir, "profiles")})
+                            given={"profiles": table_path(tables_dir, "profiles")})
     created = A.new_profiles(t.profile_requests, store.read("profiles"))
     staged = f"{root}/staged/imported-{uuid.uuid4().hex}"
     created.write.mode("errorifexists").parquet(staged)

@@ -1,7 +1,7 @@
 """Upload ingest and table maintenance jobs.
 
-``SurveillanceStore`` holds case records, population, rates, weekly weather
-and the ingest log, and publishes each job's changes as one version.
+A ``TableStore`` holds case records, population, rates, weekly weather and
+the ingest log, and publishes each job's changes together.
 """
 
 from __future__ import annotations
@@ -224,29 +224,38 @@ def open_store(spark: SparkSession, root: str) -> TableStore:
 def bootstrap_store(spark: SparkSession, tables_dir: str, root: str) -> TableStore:
     """The store at ``root``; what it lacks comes from the case records and population, with derived rates and weather.
 
-    Case records and population are adopted in place, not copied.  The
+    Case records and population are read where they are, not copied.  The
     weather table starts with the weeks that already have population rows,
     as earlier uploads would have fetched them.
     """
     t = Tables(spark, tables_dir)
-    records, population = t.case_records, t.population
-    weekly = W.with_month(W.weekly_weather(t.weather_responses))
-    have = population.where(F.col("year").isNotNull() & F.col("week").isNotNull()).select("year", "week").distinct()
-    return TableStore.open(spark, root, schemas.STORE_TABLES, tables={
-        "area_rates": rate_table(records, population),
-        "weather": weekly.join(have, ["year", "week"], "left_semi"),
-    }, adopt={"case_records": table_path(tables_dir, "case_records"),
-              "population": table_path(tables_dir, "population")})
 
+    def reported_weather() -> DataFrame:
+        weekly = W.with_month(W.weekly_weather(t.weather_responses))
+        have = t.population.where(F.col("year").isNotNull() & F.col("week").isNotNull()).select("year", "week").distinct()
+        return weekly.join(have, ["year", "week"], "left_semi")
 
-def _years_of(df: DataFrame) -> list[int]:
+    return TableStore.open(spark, root, schemas.STORE_TABLES,
+                           given={name: table_path(tables_dir, name) for name in ("case_records", "population")},
+                           derived={"area_rates": lambda: rate_table(t.case_records, t.population),
+                                    "weather": reported_weather})
+
+
+def rate_store(spark: SparkSession, tables_dir: str, root: str) -> TableStore:
+    """The store at ``root``, with at least its rate table; derived from case records and population if missing."""
+    t = Tables(spark, tables_dir)
+    return TableStore.open(spark, root, schemas.STORE_TABLES,
+                           derived={"area_rates": lambda: rate_table(t.case_records, t.population)})
+
+
+def years_of(df: DataFrame) -> list[int]:
     """Distinct non-null years of ``df`` - a list bounded by the calendar."""
     return sorted(r[0] for r in df.where(F.col("year").isNotNull()).select("year").distinct().collect())
 
 
 def ingest(store: TableStore, batches: DataFrame, files: DataFrame, shapes: DataFrame,
-           responses: DataFrame) -> int:
-    """Decide every batch not yet in the ingest log and publish all resulting changes as one version.
+           responses: DataFrame) -> None:
+    """Decide every batch not yet in the ingest log and publish all resulting changes together.
 
     Accepted batches append their case rows, one population row and one rate
     row; every rate of each year that received data is relabelled; weekly
@@ -257,7 +266,7 @@ def ingest(store: TableStore, batches: DataFrame, files: DataFrame, shapes: Data
     todo = checkpointed(batches.join(store.read("ingest_log").select("batch_id"), "batch_id", "left_anti"))
     # Only the years named by pending batches can collide with stored data, so the
     # stored key scan reads just those years (a list bounded by the calendar).
-    batch_years = _years_of(todo)
+    batch_years = years_of(todo)
     stored = U.stored_area_weeks(store.read("case_records").where(F.col("year").isin(batch_years)),
                                  store.read("population").where(F.col("year").isin(batch_years)))
     files = files.join(todo.select("file_name").distinct(), "file_name", "left_semi")
@@ -273,7 +282,7 @@ def ingest(store: TableStore, batches: DataFrame, files: DataFrame, shapes: Data
     new_rates = accepted.select("area", "year", calendar.week_month("year", "week").alias("month"), "week",
                                 "cases", "population", "attack_rate")
 
-    years = _years_of(accepted)
+    years = years_of(accepted)
     replace_years = {}
     if years:
         old = store.read("area_rates").where(F.col("year").isin(years)).drop("risk")
@@ -285,11 +294,10 @@ def ingest(store: TableStore, batches: DataFrame, files: DataFrame, shapes: Data
     new_weather = W.with_month(W.weekly_weather(responses)).join(weeks, ["year", "week"], "left_semi")
 
     log = decisions.select(*DECISION_COLUMNS, "reason", "year")
-    version = store.publish(
+    store.publish(
         appends={"case_records": new_records, "population": new_population, "weather": new_weather,
                  "ingest_log": log},
         replace_years=replace_years)
-    return version
 
 
 def ingest_uploads(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -338,9 +346,8 @@ def reclassify_years(spark: SparkSession, tables_dir: str, store_root: str | Non
     """Relabel every rate of each year named by the upload batches and replace those years in the store."""
     t = Tables(spark, tables_dir)
     root = store_root or work_dir(spark, "store")
-    store = TableStore.open(spark, root, schemas.STORE_TABLES,
-                              {"area_rates": rate_table(t.case_records, t.population)})
-    years = _years_of(t.upload_batches)
+    store = rate_store(spark, tables_dir, root)
+    years = years_of(t.upload_batches)
     if years:
         current = store.read("area_rates").where(F.col("year").isin(years)).drop("risk")
         store.publish(replace_years={"area_rates": (years, R.classify_by_year(current))})
@@ -365,7 +372,7 @@ def delete_rows(store: TableStore, areas, years, weeks, delete_everything: bool
     for name in ("case_records", "population", "area_rates"):
         table = store.read(name)
         scope = table if touched is None else table.where(F.col("year").isin(touched))
-        scope_years = touched if touched is not None else _years_of(table) + [None]
+        scope_years = touched if touched is not None else years_of(table) + [None]
         matched = filter_lists(scope, areas, years, weeks)
         match_cond = F.lit(True)
         for col, values in (("area", areas), ("year", years), ("week", weeks)):
@@ -410,10 +417,10 @@ def parse_legacy_rates(files: DataFrame) -> DataFrame:
 
 
 def bulk_load_legacy_rates(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Append precomputed legacy rate rows to the store's rate table as written."""
+    """Append precomputed legacy rate rows to the store's rate table as written, after the rates of the stored cases."""
     rows = parse_legacy_rates(Tables(spark, tables_dir).legacy_rate_files)
     root = store_root or work_dir(spark, "store")
-    store = open_store(spark, root)
+    store = rate_store(spark, tables_dir, root)
     staged = f"{root}/staged/legacy-{uuid.uuid4().hex}"
     rows.write.parquet(staged)
     loaded = spark.read.parquet(staged)
@@ -422,7 +429,7 @@ def bulk_load_legacy_rates(spark: SparkSession, tables_dir: str, store_root: str
 
 
 def refresh_summaries(store: TableStore) -> DataFrame:
-    """Rebuild both dashboard summary tables from the store's case records in one version."""
+    """Rebuild both dashboard summary tables from the store's case records, together."""
     records = store.read("case_records")
     store.publish(replace={"yearly_summary": S.yearly_summary(records),
                            "area_yearly_summary": S.area_yearly_summary(records)})
@@ -439,5 +446,5 @@ def refresh_summary_tables(spark: SparkSession, tables_dir: str, store_root: str
     """Rebuild the yearly and area-yearly summaries; one row per table with rows and total cases."""
     root = store_root or work_dir(spark, "store")
     store = TableStore.open(spark, root, schemas.STORE_TABLES,
-                              adopt={"case_records": table_path(tables_dir, "case_records")})
+                            given={"case_records": table_path(tables_dir, "case_records")})
     return refresh_summaries(store)

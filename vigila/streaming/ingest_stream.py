@@ -51,7 +51,8 @@ def decidable(store: TableStore, shapes: DataFrame, final: bool) -> DataFrame:
     waiting = store.read(LANDED_BATCHES).join(store.read("ingest_log").select("batch_id"), "batch_id", "left_anti")
     if final:
         return waiting
-    stored = U.stored_area_weeks(store.read("case_records"), store.read("population"))
+    years = F.col("year").isin(I.years_of(waiting))  # only these years can hold area-weeks of waiting batches
+    stored = U.stored_area_weeks(store.read("case_records").where(years), store.read("population").where(years))
     m = U.manifest_errors(waiting, shapes).join(stored.withColumn("_stored", F.lit(True)),
                                                 ["area", "year", "week"], "left")
     landed = store.read(LANDED_FILES).select("file_name").distinct().withColumn("_landed", F.lit(True))
