@@ -146,7 +146,7 @@ WHERE coalesce(year BETWEEN 2000 AND 2100, false) AND coalesce({_VALID_WEEK.form
   AND coalesce(population > 0, false)
 """
 
-INGEST_UPLOADS_SQL = "WITH " + FILE_CHECKS_CTE + "," + MANIFEST_CTE + "," + STORED_CTE + """
+DECISIONS_CTE = FILE_CHECKS_CTE + "," + MANIFEST_CTE + "," + STORED_CTE + """
 , b AS (
   SELECT m.*, f.error AS file_error, f.error_line, f.rows, f.cases,
          s.area IS NOT NULL AS is_stored,
@@ -163,6 +163,9 @@ d AS (
                    WHEN NOT file_ok THEN 'rejected'
                    ELSE 'accepted' END AS status
   FROM b LEFT JOIN w ON w.area = b.area AND w.year = b.year AND w.week = b.week)
+"""
+
+INGEST_UPLOADS_SQL = "WITH " + DECISIONS_CTE + """
 SELECT batch_id, status,
        CAST(CASE WHEN status = 'rejected' AND error IS NULL THEN error_line END AS INTEGER) AS error_line,
        CAST(CASE WHEN status = 'accepted' THEN cases END AS BIGINT) AS cases,
@@ -359,8 +362,8 @@ def delete_rows(store: TableStore, areas, years, weeks, delete_everything: bool
                 reclassify: bool = False) -> DataFrame:
     """Delete one slice from case records, population and rates together; weather stays.
 
-    Only the years the slice can touch are rewritten.  Returns deleted and
-    kept counts for case_records and population.
+    Only the years the slice can touch are rewritten; with ``reclassify``, years that lose a rate are relabelled.
+    Returns deleted and kept counts for case_records and population.
     """
     if all(any(isinstance(v, str) and v == "All" for v in lst) for lst in (areas, years, weeks)) \
             and not delete_everything:
@@ -381,7 +384,8 @@ def delete_rows(store: TableStore, areas, years, weeks, delete_everything: bool
                 match_cond = match_cond & c
         keep = scope.where(~F.coalesce(match_cond, F.lit(False)))
         if name == "area_rates" and reclassify:
-            keep = R.classify_by_year(keep.drop("risk"))
+            changed = F.coalesce(F.col("year").isin(years_of(matched)), F.lit(False))
+            keep = R.classify_by_year(keep.where(changed).drop("risk")).unionByName(keep.where(~changed))
         replace[name] = (scope_years, keep)
         if name != "area_rates":
             before[name] = (table.count(), matched.count())

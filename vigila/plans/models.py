@@ -244,13 +244,13 @@ def _saved(spark: SparkSession, tables_dir: str, name: str, rounds: int) -> Risk
     return registry.load(name) if registry.has(name) else _train(spark, tables_dir, name, rounds)[0]
 
 
-def refresh(spark: SparkSession, tables_dir: str, registry: ModelRegistry, rounds: int = ROUNDS) -> DataFrame:
-    """Retrain both models from the current tables and publish them together.
+def refresh(features_df: DataFrame, registry: ModelRegistry, rounds: int = ROUNDS) -> DataFrame:
+    """Retrain both models on labelled area rows and publish them together.
 
-    The feature table is computed once and checkpointed; the previous models
+    The rows are checkpointed, as both models need them; the previous models
     stay current if either fit fails.
     """
-    features_df = checkpointed(area_rows(spark, tables_dir))
+    features_df = checkpointed(features_df)
     area_model, area_split = fit_area_model(features_df, rounds)
     city = checkpointed(FT.classify_city(FT.citywide_weekly(features_df)))
     city_model, city_split = fit_city_model(city, rounds)
@@ -269,7 +269,7 @@ def refresh(spark: SparkSession, tables_dir: str, registry: ModelRegistry, round
 
 def refresh_models(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Retrain and save both risk models; row counts of each model's labels and splits."""
-    return refresh(spark, tables_dir, registry_for(spark, tables_dir), rounds)
+    return refresh(area_rows(spark, tables_dir), registry_for(spark, tables_dir), rounds)
 
 
 # -- scoring -----------------------------------------------------------------
@@ -318,35 +318,43 @@ def model_round_trip(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS)
 
 # -- forecasting ---------------------------------------------------------------
 
+def area_forecast(model: RiskModel, population: DataFrame, weekly: DataFrame, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    """Each area's predicted risk for ``n`` weeks from its latest population and typical weather."""
+    return _forecast(model, FT.latest_population(population), weekly, as_of, n)
+
+
+def city_forecast(model: RiskModel, population: DataFrame, weekly: DataFrame, as_of=DEFAULT_AS_OF, n: int = 10,
+                  basis: str = "latest") -> DataFrame:
+    """The whole city's predicted risk for ``n`` weeks; its area is null.
+
+    ``basis`` 'latest' feeds the sum of each area's latest population;
+    'history' the sum of every stored population row.
+    """
+    total = F.col({"latest": "latest_sum", "history": "history_sum"}[basis])
+    city = FT.city_population(population).select(F.lit(None).cast("string").alias("area"), total.alias("population"))
+    return _forecast(model, city, weekly, as_of, n)
+
+
+def _forecast(model: RiskModel, latest: DataFrame, weekly: DataFrame, as_of, n: int) -> DataFrame:
+    rows = FT.future_features(FT.future_grid(latest, as_of, n), W.climatology(weekly))
+    week_range = calendar.week_label(calendar.iso_monday("year", "week")).alias("week_range")
+    return model.transform(rows).select("area", "step", week_range, "predicted_risk")
+
+
 def forecast_area_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n: int = 10,
                        out_dir: str | None = None, rounds: int = ROUNDS) -> DataFrame:
     """Each area's predicted risk for the next n weeks from the saved area model; written as a table."""
     t = Tables(spark, tables_dir)
-    grid = FT.future_grid(FT.latest_population(t.population), as_of, n)
-    rows = FT.future_features(grid, W.climatology(W.weekly_weather(t.weather_responses)))
     model = _saved(spark, tables_dir, "area", rounds)
-    scored = model.transform(rows).select(
-        "area", "step", calendar.week_label(calendar.iso_monday("year", "week")).alias("week_range"),
-        "predicted_risk")
     out = out_dir or work_dir(spark, "forecasts")
+    scored = area_forecast(model, t.population, W.weekly_weather(t.weather_responses), as_of, n)
     scored.write.mode("overwrite").parquet(f"{out}/area_forecast")
     return spark.read.parquet(f"{out}/area_forecast")
 
 
 def forecast_city_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n: int = 10,
                        basis: str = "latest", rounds: int = ROUNDS) -> DataFrame:
-    """City-wide predicted risk for the next n weeks from the saved city model.
-
-    ``basis`` 'latest' feeds the sum of each area's latest population;
-    'history' the sum of every stored population row.
-    """
+    """City-wide predicted risk for the next n weeks from the saved city model."""
     t = Tables(spark, tables_dir)
-    pop = FT.city_population(t.population)
-    col = {"latest": "latest_sum", "history": "history_sum"}[basis]
-    one = pop.select(F.lit("city").alias("area"), F.col(col).alias("population"))
-    grid = FT.future_grid(one, as_of, n)
-    rows = FT.future_features(grid, W.climatology(W.weekly_weather(t.weather_responses)))
     model = _saved(spark, tables_dir, "city", rounds)
-    return model.transform(rows).select(
-        "step", calendar.week_label(calendar.iso_monday("year", "week")).alias("week_range"), "predicted_risk")
-
+    return city_forecast(model, t.population, W.weekly_weather(t.weather_responses), as_of, n, basis).drop("area")

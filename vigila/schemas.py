@@ -180,6 +180,15 @@ AREA_YEARLY_SUMMARY = T.StructType([
     T.StructField("total_cases", T.LongType()),
 ])
 
+RISK_FORECAST = T.StructType([
+    T.StructField("area", T.StringType()),
+    T.StructField("step", T.IntegerType()),
+    T.StructField("week_range", T.StringType()),
+    T.StructField("predicted_risk", T.StringType()),
+])
+
+QUARANTINED_RECORDS = T.StructType(CASE_RECORDS.fields + [T.StructField("reason", T.StringType())])
+
 # Tables kept by the surveillance store.
 STORE_TABLES = {
     "case_records": CASE_RECORDS,
@@ -189,5 +198,7 @@ STORE_TABLES = {
     "ingest_log": INGEST_LOG,
     "yearly_summary": YEARLY_SUMMARY,
     "area_yearly_summary": AREA_YEARLY_SUMMARY,
+    "risk_forecast": RISK_FORECAST,
+    "quarantined_records": QUARANTINED_RECORDS,
     "profiles": PROFILES,
 }
