@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from vigila.llm import vector_search
-from vigila.llm.page_text import extract_pages
+from vigila.llm.page_text import align, extract_pages, main_text, mark_template, page_parts, parse, Slot
 from vigila.llm.vector_search import AXES, hilbert_keys, nearest_vectors
 
 
@@ -91,3 +93,51 @@ def test_stories_published_twice_are_no_template(spark):
     found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Day {i}\n{text.strip()}" for i, text in told.items())
     assert all(tale.strip() in found[i] for i in range(10, 16))
+
+
+def test_template_of_pages_whose_trees_differ(spark):
+    def page(i):
+        extra = f"<div>Only on {i}</div>" if i % 3 == 0 else ""
+        return (f"<body><div class='page-{i}'>{extra}<div class='v{i % 4}'>Our house rules</div><div id='s{i}'><p>Story {i} is told here.</p></div></div>"
+                f"<div class='end{i}'>Printed in town</div></body>")
+    rows = [(i, f"http://f.example/{i}", page(i)) for i in range(12)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == (f"Only on {r.page_id}\n" if r.page_id % 3 == 0 else "") + f"Story {r.page_id} is told here." for r in found)
+
+
+def test_deeply_nested_pages():
+    pages = [parse("<div>" * 5000 + f"<div>Rules</div><div>Story {i}</div>" + "</div>" * 5000) for i in range(4)]
+    mark_template(pages)
+    assert [main_text(page) for page in pages] == [f"Story {i}" for i in range(4)]
+
+
+def _most_matches(slot, part):
+    """The best matching by trying every way to pair the inner nodes in order."""
+    def pairings(a, b):
+        if not a or not b:
+            return 0
+        return max(pairings(a[1:], b), pairings(a, b[1:]), _most_matches(a[0], b[0]) + pairings(a[1:], b[1:]) if a[0].tag == b[0].node.tag else 0)
+    return 1 + pairings(slot.children, part.children)
+
+
+def test_matching_equals_brute_force():
+    rnd = random.Random(5)
+
+    def tree(depth):
+        inner = "".join(tree(depth - 1) for _ in range(rnd.randint(0, 3))) if depth else ""
+        tag = rnd.choice(["div", "section"])
+        return f"<{tag} id='{rnd.random()}'>{rnd.random()}{inner}</{tag}>"
+    for _ in range(60):
+        wrapper, page = Slot("#root"), page_parts(parse(tree(3) + tree(2)))
+        align(wrapper, page_parts(parse(tree(3) + tree(2))))
+        old, best = set(), _most_matches(wrapper, page)
+        todo = [wrapper]
+        for slot in todo:
+            old.add(slot)
+            todo.extend(slot.children)
+        align(wrapper, page)
+        todo, matched = [page], 0
+        for part in todo:
+            matched += part.slot in old
+            todo.extend(part.children)
+        assert matched == best

@@ -16,6 +16,8 @@ from vigila.sources.tables import scan_table
 PAGES_PER_GROUP = 64  # pages of one host that are aligned with each other in one task
 BROADCAST_HOSTS = 100_000  # hosts of several groups up to which their list is broadcast; beyond it, the join is shuffled
 
+DIGEST_BASE, DIGEST_PRIME = 1_000_003, (1 << 61) - 1
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
           "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -94,8 +96,11 @@ def is_furniture(node: Node) -> bool:
     return node.tag in NEVER_TEXT or bool(node.marks and node.tag not in ("html", "body", "article", "main") and FURNITURE.search(node.marks))
 
 
-def blocks(node: Node, template: bool = True) -> list[str]:
-    """The texts of a subtree's blocks in page order, without furniture, and without marked nodes unless ``template``."""
+def blocks(node: Node, template: bool = True, places: dict[Node, tuple[int, int]] | None = None) -> list[str]:
+    """The texts of a subtree's blocks in page order, without furniture, and without marked nodes unless ``template``.
+
+    ``places`` receives where the texts of each block element start and end in that list.
+    """
     found, run = [], []
 
     def end():
@@ -104,13 +109,15 @@ def blocks(node: Node, template: bool = True) -> list[str]:
         run.clear()
 
     stack = [iter(node.children)]
-    closers = [False]
+    closers = [None]  # the block element that ends with each iterator, and the number of texts before it
     while stack:
         child = next(stack[-1], None)
         if child is None:
             stack.pop()
-            if closers.pop():
+            if closed := closers.pop():
                 end()
+                if places is not None:
+                    places[closed[0]] = closed[1], len(found)
         elif isinstance(child, str):
             run.append(child)
         elif child.tag == "br":
@@ -120,64 +127,138 @@ def blocks(node: Node, template: bool = True) -> list[str]:
             if block:
                 end()
             stack.append(iter(child.children))
-            closers.append(block)
+            closers.append((child, len(found)) if block else None)
     end()
     return found
 
 
-def _frame(node: Node) -> list[Node]:
-    """The children that can belong to a page's frame: blocks that hold more than running text."""
-    return [c for c in node.elements() if c.tag not in INLINE and c.tag not in NEVER_TEXT and c.tag not in ("p", "li", "tr")]
+class Slot:
+    """A place in the wrapper of a host's pages, with the texts seen there."""
 
+    __slots__ = ("tag", "marks", "texts", "children")
 
-def _placed_texts(page: Node) -> dict[tuple[str, str], list[Node]]:
-    """The frame's nodes by the path of names and attributes that leads to them, and their text; outer nodes come first.
-
-    Headings inside an article belong to its text, however often they recur.
+    def __init__(self, tag: str, marks: str = ""):
+        self.tag, self.marks, self.texts, self.children = tag, marks, set(), []
+
+
+class Part:
+    """A page's block that may be template: a digest and the length of its text, its inner parts, and its slot once aligned."""
+
+    __slots__ = ("node", "text", "length", "children", "slot")
+
+    def __init__(self, node: Node, text: int = 0, length: int = 0):
+        self.node, self.text, self.length, self.children, self.slot = node, text, length, [], None
+
+
+def page_parts(page: Node) -> Part:
+    """The tree of a page's blocks that hold more than running text.  Headings inside an article belong to its text."""
+    places = {}
+    texts = blocks(page, places=places)
+    digests, powers, lengths = [0], [1], [0]  # of the first n texts, so those of any run of texts follow at once
+    for text in texts:
+        digests.append((digests[-1] * DIGEST_BASE + hash(text)) % DIGEST_PRIME)
+        powers.append(powers[-1] * DIGEST_BASE % DIGEST_PRIME)
+        lengths.append(lengths[-1] + len(text))
+    root = Part(page, digests[-1], lengths[-1])
+    todo = [(root, False)]
+    for part, inside in todo:
+        inside = inside or part.node.tag in ("article", "main")
+        for node in part.node.elements():
+            start, end = places.get(node, (0, 0))
+            if end > start and node.tag not in ("p", "li", "tr") and not (inside and node.tag in HEADINGS):
+                inner = Part(node, (digests[end] - digests[start] * powers[end - start]) % DIGEST_PRIME, lengths[end] - lengths[start])
+                part.children.append(inner)
+                todo.append((inner, inside))
+    return root
+
+
+def _best_rows(slot: Slot, part: Part, score: dict) -> list[list[int]]:
+    """Best total scores of matching the first i inner slots with the first j inner parts, in order."""
+    rows = [[0] * (len(part.children) + 1)]
+    for a in slot.children:
+        row = [0]
+        for j, b in enumerate(part.children):
+            row.append(max(row[j], rows[-1][j + 1], rows[-1][j] + score.get((a, b), 0)))
+        rows.append(row)
+    return rows
+
+
+def align(wrapper: Slot, page: Part) -> None:
+    """Give every part of a page its slot by simple tree matching; parts that match none get a new slot.
+
+    Parts match slots of the same tag whose parents match, in order, so that as many as possible do.
+    Equal texts and equal attributes count extra.  Work grows with the product of both trees' widths.
     """
-    found, todo = {}, [("", page)]
-    for path, node in todo:
-        inside = "/article " in path or "/main " in path
-        for child in _frame(node):
-            if inside and child.tag in HEADINGS:
-                continue
-            place = f"{path}/{child.tag} {child.marks}"
-            if text := "\n".join(blocks(child)):
-                if child.tag not in ("html", "body", "article", "main"):
-                    found.setdefault((place, text), []).append(child)
-                todo.append((place, child))
-    return found
+    pairs = [(wrapper, page)]
+    for slot, part in pairs:
+        pairs.extend((a, b) for a in slot.children for b in part.children if a.tag == b.node.tag)
+    score = {}
+    for slot, part in reversed(pairs):
+        alike = (part.text in slot.texts) + (part.node.marks == slot.marks)
+        score[slot, part] = 1 + alike + (_best_rows(slot, part, score)[-1][-1] if slot.children and part.children else 0)
+    todo = [(wrapper, page)]
+    for slot, part in todo:
+        part.slot = slot
+        slot.texts.add(part.text)
+        rows, i, j, merged = _best_rows(slot, part, score), len(slot.children), len(part.children), []
+        while i or j:
+            if i and j and (slot.children[i - 1], part.children[j - 1]) in score and rows[i][j] == rows[i - 1][j - 1] + score[slot.children[i - 1], part.children[j - 1]]:
+                i, j = i - 1, j - 1
+                todo.append((slot.children[i], part.children[j]))
+                merged.append(slot.children[i])
+            elif i and rows[i][j] == rows[i - 1][j]:
+                i -= 1
+                merged.append(slot.children[i])
+            else:
+                j -= 1
+                new = Slot(part.children[j].node.tag, part.children[j].node.marks)
+                todo.append((new, part.children[j]))
+                merged.append(new)
+        slot.children = merged[::-1]
+
+
+def _parts(page: Part) -> list[Part]:
+    """The parts of a page that can be template, outer ones first."""
+    todo = [page]
+    for part in todo:
+        todo.extend(part.children)
+    return [part for part in todo if part.node.tag not in ("#root", "html", "body", "article", "main")]
 
 
 def mark_template(pages: list[Node]) -> None:
-    """Align the pages by their paths and mark the nodes whose text recurs on most pages with different stories.
+    """Align the pages' trees and mark the nodes whose text is constant in its slot over most pages with different stories.
 
     Pages that have little besides one long repeated text are taken for copies of one story and
     count once, so a story is not mistaken for template because it was published several times.
     """
-    placed = [_placed_texts(page) for page in pages]
-    held = Counter(key for keys in placed for key in keys)
+    wrapper, trees = Slot("#root"), [page_parts(page) for page in pages]
+    for tree in trees:
+        align(wrapper, tree)
+    placed = [_parts(tree) for tree in trees]
+    held = Counter((part.slot, part.text) for parts in placed for part in parts)
     stories = {}
-    for number, (page, keys) in enumerate(zip(pages, placed)):
-        longest = max((key for key in keys if held[key] * 2 > len(pages)), key=lambda key: len(key[1]), default=None)
-        repeated = sum(len(text) for text in {text for _, text in _outermost(keys, held, len(pages))})
-        own = sum(map(len, blocks(page))) - repeated
-        stories.setdefault(longest if longest and own * 4 < len(longest[1]) else number, set()).update(keys)
+    for number, (tree, parts) in enumerate(zip(trees, placed)):
+        common = {part for part in parts if held[part.slot, part.text] * 2 > len(pages)}
+        longest = max(common, key=lambda part: (part.length, part.text), default=None)
+        own = tree.length - _outer_length(tree, common)
+        story = (longest.slot, longest.text) if longest and own * 4 < longest.length else number
+        stories.setdefault(story, set()).update((part.slot, part.text) for part in parts)
     told = Counter(key for keys in stories.values() for key in keys)
-    for keys in placed:
-        for key, nodes in keys.items():
-            if told[key] > 1 and told[key] * 2 > len(stories):
-                for node in nodes:
-                    node.fixed = True
-
-
-def _outermost(keys: dict, held: Counter, pages: int) -> list[tuple[str, str]]:
-    """The keys that most pages hold, without those inside another of them."""
-    found = []
-    for place, text in keys:
-        if held[place, text] * 2 > pages and not any(place.startswith(f"{outer}/") and text in whole for outer, whole in found):
-            found.append((place, text))
-    return found
+    for parts in placed:
+        for part in parts:
+            times = told[part.slot, part.text]
+            part.node.fixed = times > 1 and times * 2 > len(stories)
+
+
+def _outer_length(tree: Part, common: set[Part]) -> int:
+    """The length of the different texts of common parts, without those inside another."""
+    lengths, todo = {}, [tree]
+    for part in todo:
+        if part in common:
+            lengths[part.text] = part.length
+        else:
+            todo.extend(part.children)
+    return sum(lengths.values())
 
 
 def main_text(page: Node) -> str:
@@ -223,7 +304,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page: its article without menus, notices, adverts, forms and comments.
 
     Pages of a host are aligned in groups of about ``PAGES_PER_GROUP``, so a host of any size is
-    spread over many tasks.  Null and empty pages give an empty text, pages without a usable host
+    spread over many tasks.  A template is learnt from three or more different pages.  Null and empty pages give an empty text, pages without a usable host
     are aligned with each other, and repeated rows each get a row.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
