@@ -20,7 +20,7 @@ from vigila.llm.licenses import find_licenses
 from vigila.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from vigila.llm.private_data import find_private_data, redact
 from vigila.llm.repeated_passages import remove_repeated_passages, repeated_passages
-from vigila.llm.sharding import difference, shard_documents
+from vigila.llm.sharding import difference, shard_documents, write_shards
 from vigila.llm.similar_sets import similar_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -192,3 +192,25 @@ def test_pipeline(spark, scale):
     out = corpus_pipeline.run(spark, tables)
     assert out.where("not round_trip").count() == 0 and 0 < out.count() < spark.read.parquet(f"{tables}/documents.parquet").count()
     assert out.where(F.col("text").rlike(r"[a-z]@mail\d")).count() == 0
+
+
+def test_columns_with_clashing_names_stay(spark, docs, tmp_path):
+    import corpus_pipeline
+    names = ["spans", "found", "gone", "shard", "row", "score", "lang_pred", "held_out", "of_text", "id", "a.b"]
+    wide = docs.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    passage = " ".join(prose(8, 60))
+    wide = wide.withColumn("text", F.when(F.col("doc_id").isin(8, 9), passage).otherwise(F.col("text")))
+
+    def unchanged(out, but=()):
+        assert out.columns[:len(wide.columns)] == wide.columns
+        for row in out.collect():
+            assert all(row[name] == f"{name} {row.doc_id}" for name in names if name not in but)
+        return out.count()
+    total = wide.count()
+    assert unchanged(redact(wide)) == total
+    assert unchanged(identify_languages(wide), ("score", "lang_pred", "held_out")) == total
+    assert unchanged(remove_repeated_passages(wide)) == total
+    assert unchanged(drop_near_duplicates(wide)) < total
+    assert unchanged(corpus_pipeline.keep_known_languages(spark, wide, "")) > 0
+    write_shards(wide, f"{tmp_path}/shards", 3)
+    assert {r.shard for r in spark.read.parquet(f"{tmp_path}/shards").select("shard").collect()} == {0, 1, 2}

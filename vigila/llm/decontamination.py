@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigila.llm.rows import columns_of
 from vigila.llm.words import folded_words, plain_words
 from vigila.session import checkpointed
 from vigila.sources.tables import scan_table
@@ -75,7 +76,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 13, percent: i
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
     spoilt = contamination(docs, items, **options).where("contaminated").select("doc_id").distinct()
-    return docs.join(spoilt, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(spoilt, "doc_id", "left_anti").select(columns_of(docs))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

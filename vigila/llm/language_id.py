@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigila.llm.rows import row_columns, whole_row
 from vigila.sources.tables import scan_table
 
 FEATURES = 1 << 14
@@ -134,12 +135,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """``docs`` with ``held_out``, ``lang_pred`` and ``score``, learnt from the documents that aren't held out.
 
     Null labels teach nothing.  Null ``doc_id`` rows are predicted but not learnt from.  An empty
-    table gives an empty result; without any label every text is ``und``.
+    table gives an empty result; without any label every text is ``und``.  Input columns with the names
+    of the three new ones are replaced.
     """
     model = fit(docs.where(~held_out()).select("doc_id", "text", "lang"))
-    seen = docs.withColumn("found", predict(F.col("text"), model))
-    return (seen.withColumn("held_out", F.coalesce(held_out(), F.lit(False))).withColumn("lang_pred", F.col("found.lang"))
-                .withColumn("score", F.col("found.score")).drop("found"))
+    seen = docs.select(whole_row(docs), F.coalesce(held_out(), F.lit(False)).alias("held_out"), predict(F.col("text"), model).alias("found"))
+    return seen.select(row_columns(docs, held_out=F.col("held_out"), lang_pred=F.col("found.lang"), score=F.col("found.score")))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

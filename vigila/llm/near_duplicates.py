@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigila.llm.rows import columns_of
 from vigila.llm.shingles import circulant_bands, set_identity, shingle_sets
 from vigila.llm.similar_sets import similar_groups
 from vigila.session import checkpointed
@@ -50,7 +51,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` without those that are near copies of a document with a smaller ``doc_id``."""
     dropped = near_duplicates(docs, **options).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(columns_of(docs))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

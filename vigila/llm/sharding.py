@@ -118,9 +118,9 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 40) -> None:
-    """Write ``docs`` as one folder of Parquet files per shard.  ``doc_id`` must be unique."""
+    """Write ``docs`` as one folder of Parquet files per shard.  ``doc_id`` must be unique; a column ``shard`` is replaced."""
     placed = shard_documents(docs, shards).select("doc_id", "shard")
-    docs.join(placed, "doc_id").write.partitionBy("shard").parquet(path)
+    docs.drop("shard").join(placed, "doc_id").write.partitionBy("shard").parquet(path)
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
