@@ -10,6 +10,7 @@ from vigila.llm.decontamination import drop_contaminated
 from vigila.llm.language_id import identify_languages
 from vigila.llm.near_duplicates import drop_near_duplicates
 from vigila.llm.private_data import redact
+from vigila.llm.rows import whole_row
 from vigila.session import work_dir
 from vigila.sources.tables import scan_table
 
@@ -18,7 +19,8 @@ LEAST_SCORE = 0.4  # documents whose most likely language is less likely than th
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or without a likely language; ``lang`` keeps its stored value."""
-    return identify_languages(docs).where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    told = identify_languages(docs.select("doc_id", "text", "lang", whole_row(docs)))
+    return told.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
