@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import pytest
 
@@ -103,6 +104,15 @@ def test_trees_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     assert sum(row.shares.index(max(row.shares)) == row.label for row in scored) > 850
 
 
+def test_dealt_rows_do_not_wait_at_every_tree_level(spark, monkeypatch):
+    df = spark.range(4000).select(F.array(F.rand(1), F.rand(2)).alias("features"), (F.col("id") % 2).cast("int").alias("label"))
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1000)
+    start = time.monotonic()
+    trees = boosting.fit_trees(df, 2, boosting.Boosting(rounds=12))
+    assert len(trees) == 12 * 2 * 63
+    assert time.monotonic() - start < 45  # 60 levels of a second each would take longer
+
+
 def test_model_queries_end_to_end(spark, tmp_path):
     source, rounds = tables_dir("sf0.001"), 5
     for name in ("case_records", "population", "weather_responses"):
