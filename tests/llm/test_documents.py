@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import prose
+from vigila.llm import private_data
 from vigila.llm.bpe import default_tokenizer, with_tokens
 from vigila.llm.components import connected_components
 from vigila.llm.decontamination import contamination, drop_contaminated
@@ -100,6 +101,16 @@ def test_private_data(docs, no_docs):
     assert find_private_data(no_docs).count() == 0
 
 
+def test_private_data_learns_from_every_candidate(spark, monkeypatch):
+    seen, fit = [], private_data.GBTClassifier.fit
+    monkeypatch.setattr(private_data.GBTClassifier, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    # Addresses made up for the test, one right and one wrong in each text.
+    number = F.col("id").cast("string")
+    docs = spark.range(14_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("from user"), number, F.lit("@example.org at 999.1.2."), number).alias("text"))
+    assert find_private_data(docs).count() == 14_000
+    assert 20_000 < seen[0] < 22_000  # three quarters of 28,000
+
+
 def test_licenses(docs, no_docs):
     rows = {r.doc_id: r for r in find_licenses(docs).collect()}
     assert rows[14].base_labels == ["cc-by-nc", "mit"] and sorted(rows[14].places) == [1, 7] and rows[14].score == 1

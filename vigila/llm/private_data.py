@@ -12,8 +12,7 @@ from vigila.llm.rows import row_columns, whole_row
 from vigila.session import checkpointed
 from vigila.sources.tables import scan_table
 
-TRAINING_SPANS = 20_000  # candidates, chosen by hash, that the trees are fitted on
-PRECISION = 0.99         # share of right spans that a score must reach on candidates kept aside
+PRECISION = 0.99  # share of right spans that a score must reach on candidates kept aside
 
 # A quick sign that a text can hold the kind, and the pattern of the kind.  Possessive repeats and
 # look-behinds keep long runs of digits or letters from being scanned again from each character.
@@ -87,18 +86,19 @@ def _features(spans: DataFrame) -> DataFrame:
 def _accepted(spans: DataFrame) -> DataFrame | None:
     """Candidates that fail the format rules or that none covers, but that the trees accept.
 
-    The trees learn which candidates pass the rules from format and context alone.  The lowest
-    score from which candidates kept aside are right often enough is the threshold.
+    The trees learn which candidates pass the rules from format and context alone, from three
+    quarters of all candidates.  The lowest score from which the others, kept aside, are right
+    often enough is the threshold.
     """
-    sample = (spans.where("not span.loose").orderBy(F.xxhash64("doc_id", "span.start", "span.match")).limit(TRAINING_SPANS)
-                   .withColumn("label", F.col("span.valid").cast("double")).withColumn("aside", F.pmod(F.xxhash64("span.match"), F.lit(4)) == 0))
-    sample = checkpointed(_features(sample))
-    classes = sample.where("not aside").agg(F.min("label"), F.max("label")).first()
+    known = (spans.where("not span.loose").withColumn("label", F.col("span.valid").cast("double"))
+                  .withColumn("aside", F.pmod(F.xxhash64("span.match"), F.lit(4)) == 0))
+    known = checkpointed(_features(known).select("label", "aside", "features"))
+    classes = known.where("not aside").agg(F.min("label"), F.max("label")).first()
     if classes[0] == classes[1]:
         return None
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(sample.where("not aside"))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(known.where("not aside"))
     score = F.round(vector_to_array("probability")[1], 3)
-    judged = trees.transform(sample.where("aside")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    judged = trees.transform(known.where("aside")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
     threshold, right, every = None, 0, 0
     for row in sorted(judged.collect(), key=lambda r: -r["score"]):  # at most 1001 scores
         right, every = right + row["right"], every + row["all"]
