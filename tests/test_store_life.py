@@ -91,3 +91,11 @@ def test_a_file_with_too_large_a_total_is_the_only_one_refused(spark):
 def test_lines_of_long_uploads_keep_their_own_ids(spark):
     rows = spark.createDataFrame([(1, 2), (1, (1 << 20) + 2), (2, 2), (1, (1 << 31) - 1)], "batch_id long, line_no int")
     assert rows.select(uploads.upload_record_id()).distinct().count() == 4
+
+
+def test_rows_of_any_batch_id_have_their_own_record_ids(spark):
+    batches = [0, 1, 2**32 - 2**17 - 1, 2**32 - 2**17, 10**10, 10**18, 2**63 - 1, -1]
+    rows = spark.createDataFrame([(b, line) for b in batches for line in (2, 3)], "batch_id long, line_no int")
+    found = [r[0] for r in rows.select(uploads.upload_record_id()).collect()]
+    assert len(set(found)) == len(found) and None not in found
+    assert found[2] == uploads.UPLOAD_ID_BASE + uploads.LINES_PER_BATCH + 2
