@@ -103,12 +103,13 @@ def test_private_data(docs, no_docs):
 
 def test_private_data_learns_from_every_candidate(spark, monkeypatch):
     seen, fit = [], private_data.GBTClassifier.fit
-    monkeypatch.setattr(private_data.GBTClassifier, "fit", lambda self, rows: seen.append(rows.count()) or fit(self, rows))
+    monkeypatch.setattr(private_data.GBTClassifier, "fit", lambda self, rows: seen.append(rows.agg(F.sum("weight")).first()[0]) or fit(self, rows))
     # Addresses made up for the test, one right and one wrong in each text.
     number = F.col("id").cast("string")
     docs = spark.range(14_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("from user"), number, F.lit("@example.org at 999.1.2."), number).alias("text"))
     assert find_private_data(docs).count() == 14_000
-    assert 20_000 < seen[0] < 22_000  # three quarters of 28,000
+    assert seen[0] + seen[1] == 28_000 and min(seen) > 13_000  # each half is judged by trees that learnt from the other
+    assert seen[2:] == [28_000]  # the trees in use learnt from all
 
 
 def test_licenses(docs, no_docs):

@@ -12,7 +12,8 @@ from vigila.llm.rows import row_columns, whole_row
 from vigila.session import checkpointed
 from vigila.sources.tables import scan_table
 
-PRECISION = 0.99  # share of right spans that a score must reach on candidates kept aside
+PRECISION = 0.99  # share of right spans that a score must reach on candidates that its trees did not learn from
+MOST_CUTS = 256   # places where a tree may cut a feature; its square is the number of different candidates that all count for them
 
 # A quick sign that a text can hold the kind, and the pattern of the kind.  Possessive repeats and
 # look-behinds keep long runs of digits or letters from being scanned again from each character.
@@ -24,6 +25,7 @@ KINDS = {
 }
 # Telephone numbers written without a country code; only the trees can accept these.
 LOOSE_PHONE = (r"[0-9]{3}[\x20.-][0-9]{4}", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
+FEATURES = [f"f{i}" for i in range(9 + len(KINDS))]
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -78,27 +80,27 @@ def _features(spans: DataFrame) -> DataFrame:
     columns = [F.length(m).cast("double"), count("[0-9]"), count(r"[\x20-]"), count(r"\."), count("@"), count(r"[()]"), named,
                F.col("span.before").rlike(r"[\w#$-]$").cast("double"), F.col("span.after").rlike(r"[\w-]").cast("double"),
                *[(F.col("span.kind") == kind).cast("double") for kind in KINDS]]
-    named_columns = [c.alias(f"f{i}") for i, c in enumerate(columns)]
-    rows = spans.select("*", *named_columns)
-    return VectorAssembler(inputCols=[f"f{i}" for i in range(len(columns))], outputCol="features").transform(rows)
+    return spans.select("*", *[c.alias(name) for c, name in zip(columns, FEATURES, strict=True)])
 
 
 def _accepted(spans: DataFrame) -> DataFrame | None:
     """Candidates that fail the format rules or that none covers, but that the trees accept.
 
-    The trees learn which candidates pass the rules from format and context alone, from three
-    quarters of all candidates.  The lowest score from which the others, kept aside, are right
-    often enough is the threshold.
+    The trees learn which candidates pass the rules from format and context alone, from all
+    candidates; those with equal features count as one row with their number as weight.  For the
+    threshold, each half of the candidates is scored by trees that learnt from the other half.  It is
+    the lowest score from which all candidates together are right often enough.
     """
-    known = (spans.where("not span.loose").withColumn("label", F.col("span.valid").cast("double"))
-                  .withColumn("aside", F.pmod(F.xxhash64("span.match"), F.lit(4)) == 0))
-    known = checkpointed(_features(known).select("label", "aside", "features"))
-    classes = known.where("not aside").agg(F.min("label"), F.max("label")).first()
-    if classes[0] == classes[1]:
+    half = F.pmod(F.xxhash64("span.match"), F.lit(2)).alias("half")
+    known = _features(spans.where("not span.loose")).groupBy(F.col("span.valid").cast("double").alias("label"), half, *FEATURES)
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    known = checkpointed(vectors.transform(known.agg(F.count("*").cast("double").alias("weight"))).select("label", "half", "features", "weight"))
+    if known.select("label", "half").distinct().count() < 4:
         return None
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(known.where("not aside"))
+    learner = GBTClassifier(maxIter=8, maxDepth=3, maxBins=MOST_CUTS, weightCol="weight", seed=7)
     score = F.round(vector_to_array("probability")[1], 3)
-    judged = trees.transform(known.where("aside")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    parts = [learner.fit(known.where(F.col("half") != own)).transform(known.where(F.col("half") == own)) for own in (0, 1)]
+    judged = parts[0].unionAll(parts[1]).groupBy(score.alias("score")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
     threshold, right, every = None, 0, 0
     for row in sorted(judged.collect(), key=lambda r: -r["score"]):  # at most 1001 scores
         right, every = right + row["right"], every + row["all"]
@@ -106,7 +108,8 @@ def _accepted(spans: DataFrame) -> DataFrame | None:
             threshold = row["score"]
     if threshold is None:
         return None
-    return trees.transform(_features(spans.where("not span.valid"))).where(score >= max(threshold, 0.5)).select("doc_id", "text_hash", "span")
+    asked = vectors.transform(_features(spans.where("not span.valid")))
+    return learner.fit(known).transform(asked).where(score >= max(threshold, 0.5)).select("doc_id", "text_hash", "span")
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
