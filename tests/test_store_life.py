@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import tables_dir
 from vigila.operators import uploads
@@ -99,3 +100,16 @@ def test_rows_of_any_batch_id_have_their_own_record_ids(spark):
     found = [r[0] for r in rows.select(uploads.upload_record_id()).collect()]
     assert len(set(found)) == len(found) and None not in found
     assert found[2] == uploads.UPLOAD_ID_BASE + uploads.LINES_PER_BATCH + 2
+
+
+def test_a_large_part_is_written_by_many_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        store = TableStore(spark, f"{tmp_path}/store", {"numbers": T.StructType.fromDDL("id bigint, year int")})
+        store.publish(replace={"numbers": spark.range(50_000, numPartitions=1).withColumn("year", (F.col("id") % 2).cast("int"))})
+        rows = store.read("numbers")
+        assert len(rows.where("year = 0").inputFiles()) > 4 and rows.distinct().count() == 50_000
+    finally:
+        spark.conf.set(size, before)
