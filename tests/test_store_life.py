@@ -105,11 +105,11 @@ def test_rows_of_any_batch_id_have_their_own_record_ids(spark):
 def test_a_large_part_is_written_by_many_tasks(spark, tmp_path):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(size)
-    spark.conf.set(size, "16k")
+    spark.conf.set(size, "1m")
     try:
         store = TableStore(spark, f"{tmp_path}/store", {"numbers": T.StructType.fromDDL("id bigint, year int")})
-        store.publish(replace={"numbers": spark.range(50_000, numPartitions=1).withColumn("year", (F.col("id") % 2).cast("int"))})
+        store.publish(replace={"numbers": spark.range(500_000, numPartitions=1).withColumn("year", (F.col("id") % 2).cast("int"))})
         rows = store.read("numbers")
-        assert len(rows.where("year = 0").inputFiles()) > 4 and rows.distinct().count() == 50_000
+        assert len(rows.where("year = 0").inputFiles()) > 4 and rows.distinct().count() == 500_000
     finally:
         spark.conf.set(size, before)
