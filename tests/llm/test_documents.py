@@ -37,6 +37,26 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 140)}
 
 
+def test_components_of_few_edges_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    earlier = {name: spark.conf.get(name) for name in settings}
+    context = spark.sparkContext
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        context.setJobGroup("few-edges", "components of a short path")
+        edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+        assert {r.component for r in connected_components(edges).collect()} == {0}
+        jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup("few-edges")]
+        stages = {stage for job in jobs for stage in job.stageIds}
+        tasks = sum(info.numCompletedTasks for stage in stages if (info := context.statusTracker().getStageInfo(stage)))
+        assert 0 < tasks < 600, tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def test_near_duplicates(docs, no_docs):
     rows = {r.doc_id: r for r in near_duplicates(docs).collect()}
     assert {i for i, r in rows.items() if not r.kept} == {3, 4, 9}
