@@ -8,13 +8,13 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigila.llm.collocations import collocations
+from vigila.llm.collocations import _routed, collocations, frequent_prefixes
 from vigila.llm.sequence_packing import WEIGHTS, best_fit, pack_pieces, token_pieces, training_sequences
 from vigila.llm.vector_codes import vector_codes
 
@@ -150,3 +150,18 @@ def test_collocations_equal_brute_force(spark, no_docs):
     for book_size in (65_534, 4):
         assert sorted(map(tuple, collocations(table, 12, 50, book_size=book_size).collect())) == want
     assert collocations(no_docs).count() == 0
+
+
+def test_windows_travel_sorted_and_are_still_counted_fast():
+    rng = np.random.default_rng(3)
+    windows = np.sort(rng.integers(0, 40, (5000, 5)), axis=0).astype(np.int32)[rng.permutation(5000)]
+    windows[::7, 3:] = -1
+    sent = Counter()
+    for _, own, counts in _routed(windows, np.arange(100, dtype=np.uint64), 3, 4):
+        rows = [tuple(row) for row in own.tolist()]
+        assert rows == sorted(set(rows))
+        sent.update(dict(zip(rows, counts.tolist())))
+    assert sent == Counter(map(tuple, windows.tolist()))
+
+    ascending = np.arange(200_000, dtype=np.int32)[:, None]  # takes minutes if every part is split at its largest word
+    assert [len(n) for _, _, n in frequent_prefixes(ascending, np.ones(200_000), 1)] == [200_000]

@@ -96,14 +96,21 @@ class _Codes(dict):
 
 
 def _routed(windows: np.ndarray, routing: np.ndarray, leading: int, lots: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Distinct windows with their counts, lot by lot; the ``leading`` words choose the lot."""
+    """Distinct windows with their counts, lot by lot; the ``leading`` words choose the lot.
+
+    The windows of a lot are in the order of their words, so that they take less room when they are compressed.
+    """
     mix = np.zeros(len(windows), dtype=np.uint64)
     for k in range(windows.shape[1]):
         mix = (mix ^ routing[windows[:, k]]) * np.uint64(0x9E3779B97F4A7C15)
         mix ^= mix >> np.uint64(29)
         if k == leading - 1:
             lot = mix % np.uint64(lots)
-    order = np.argsort((lot << np.uint64(40)) | (mix >> np.uint64(24)))
+    low = (windows + 1).astype(np.uint64) & np.uint64((1 << 21) - 1)  # numbers beyond 21 bits only leave repeated windows apart
+    keys = [lot << np.uint64(42) | low[:, 0] << np.uint64(21) | low[:, 1]]
+    if windows.shape[1] > 2:
+        keys.insert(0, low[:, 2] << np.uint64(42) | low[:, 3] << np.uint64(21) | low[:, 4])
+    order = np.lexsort(keys)
     windows, lot = windows[order], lot[order]
     heads = np.flatnonzero(np.r_[True, (windows[1:] != windows[:-1]).any(axis=1)]) if len(windows) else np.zeros(0, dtype=np.int64)
     counts, windows, lot = np.diff(np.r_[heads, len(order)]), windows[heads], lot[heads]
@@ -162,8 +169,9 @@ def frequent_prefixes(windows: np.ndarray, counts: np.ndarray, least: int) -> It
     equal to and after a pivot.  Equal parts go on to the next word, and their sizes are the counts; parts
     that are too small are given up at once.  Pointers carry the number of their part instead of
     being moved, so all parts are split together.  ``windows`` end at the first negative number.
+    Pointers start in random order, as a part's last one gives its pivot: sorted windows would else be split one by one.
     """
-    pointers, part = np.arange(len(windows)), np.zeros(len(windows), dtype=np.int64)
+    pointers, part = np.random.default_rng(0).permutation(len(windows)), np.zeros(len(windows), dtype=np.int64)
     for depth in range(windows.shape[1]):
         live = windows[pointers, depth] >= 0
         pointers, part = pointers[live], part[live]
